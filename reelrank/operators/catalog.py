@@ -8,7 +8,7 @@ row per genre token.  Aggregations on both join sides are keyed by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.genres import genre_key, has_genre_list, is_blank_token, split_genres
@@ -53,13 +53,16 @@ def rated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         "movie_id", "title", "genres", "votes", "rating")
 
 
-def catalog_from(films: DataFrame, means: DataFrame) -> DataFrame:
-    """Catalog rows from staged films ``(movie_id, title, genres)`` and means ``(movie_id, rating)``."""
-    rated = films.join(means.select("movie_id", "rating"), "movie_id", "inner")
+def catalog_from(films: DataFrame, means: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Catalog rows from staged films ``(movie_id, title, genres)`` and means ``(movie_id, rating)``.
+
+    ``extra`` names further columns of ``means`` (such as ``votes``) to carry along.
+    """
+    rated = films.join(means.select("movie_id", "rating", *extra), "movie_id", "inner")
     cleaned = rated.select(
         "movie_id", clean_title("title").alias("title"), release_year("title").alias("year"),
-        "genres", "rating").where(F.col("year").isNotNull())
-    return explode_tokens(cleaned).select(*CATALOG_COLUMNS)
+        "genres", "rating", *extra).where(F.col("year").isNotNull())
+    return explode_tokens(cleaned).select(*CATALOG_COLUMNS, *extra)
 
 
 def build_catalog(movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -68,6 +71,12 @@ def build_catalog(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return catalog_from(films, mean_rating(ratings))
 
 
+def catalog_with_votes(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The catalog with each film's number of non-null votes as an extra ``votes`` column."""
+    films = dedupe_movies(movies).select("movie_id", "title", "genres")
+    return catalog_from(films, mean_rating(ratings), extra=("votes",))
+
+
 def catalog_order():
     """Stored catalog order: genre key, then rank order within the genre."""
     return [F.col("genre_key").asc()] + rank_order()
@@ -86,12 +95,19 @@ def rank_in_genre(catalog: DataFrame) -> DataFrame:
 
 
 def catalog_sizes_by_genre(catalog: DataFrame) -> DataFrame:
-    """Rows, distinct films and first stored position of every genre key."""
-    positioned = catalog_position(catalog)
-    return positioned.groupBy("genre_key").agg(
+    """Rows, distinct films and first stored position of every genre key.
+
+    Blocks are stored in genre-key order, so a block starts after the rows
+    of all smaller keys: a running sum over the per-genre counts (one row per
+    genre), with no sort of the catalog itself.
+    """
+    sizes = catalog.groupBy("genre_key").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.countDistinct("movie_id").alias("films"),
-        F.min("position").alias("first_position"))
+        F.countDistinct("movie_id").alias("films"))
+    before = Window.orderBy("genre_key").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select(
+        "genre_key", "row_count", "films",
+        (F.coalesce(F.sum("row_count").over(before), F.lit(0)) + F.lit(1)).alias("first_position"))
 
 
 def list_genres(catalog: DataFrame) -> DataFrame:
