@@ -120,3 +120,32 @@ def list_genres(catalog: DataFrame) -> DataFrame:
 def genre_blocks(catalog: DataFrame) -> DataFrame:
     """``(genre_key, block)``: the catalog's genre keys numbered ascending from 1."""
     return number_vocabulary(catalog, "genre_key", "block")
+
+
+# Storage limits of the original relational layout: staged titles and genre
+# lists hold 200 characters, catalog titles 190, and means at most 9.99999.
+STAGED_TEXT_LIMIT = 200
+CATALOG_TITLE_LIMIT = 190
+MAX_STORED_MEAN = 9.99999
+
+
+def build_catalog_with_limits(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The catalog under fixed-width storage: text cut before cleaning, capped means.
+
+    Titles and genre lists of the first-delivered records are cut to 200
+    characters before the year is sought, so a year beyond the cut is lost.
+    Evaluating the result fails when a kept clean title is longer than 190
+    characters, as an insert into a 190-character column would.
+    """
+    first = dedupe_movies(movies)
+    films = first.select(
+        "movie_id",
+        F.substring("title", 1, STAGED_TEXT_LIMIT).alias("title"),
+        F.substring("genres", 1, STAGED_TEXT_LIMIT).alias("genres"))
+    means = mean_rating(ratings).select(
+        "movie_id", F.least(F.col("rating"), F.lit(MAX_STORED_MEAN)).alias("rating"))
+    catalog = catalog_from(films, means)
+    too_long = F.length("title") > F.lit(CATALOG_TITLE_LIMIT)
+    failure = F.raise_error(F.concat(F.lit("clean title longer than 190 characters for film "),
+                                     F.col("movie_id").cast("string")))
+    return catalog.where(F.when(too_long, failure.cast("boolean")).otherwise(F.lit(True)))

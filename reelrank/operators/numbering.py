@@ -42,19 +42,25 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
         (F.col("__off") + in_part + F.lit(1)).cast("long").alias(name), *cols)
 
 
-def rank_within(df: DataFrame, key: str, order: list[Column], name: str = "rank") -> DataFrame:
+def _keys(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def rank_within(df: DataFrame, key: str | list[str], order: list[Column],
+                name: str = "rank") -> DataFrame:
     """Add ``name``: 1-based place of each row inside its ``key`` group, ties distinct.
 
     Built on :func:`number_rows`, so a hot key is spread over many tasks.
     """
+    keys = _keys(key)
     pos = "__pos"
-    numbered = number_rows(df, [F.col(key).asc()] + order, pos)
-    starts = numbered.groupBy(key).agg(F.min(pos).alias("__start"))
-    return (numbered.join(starts, key)
+    numbered = number_rows(df, [F.col(k).asc() for k in keys] + order, pos)
+    starts = numbered.groupBy(*keys).agg(F.min(pos).alias("__start"))
+    return (numbered.join(starts, keys)
             .select(*df.columns, (F.col(pos) - F.col("__start") + 1).cast("int").alias(name)))
 
 
-def top_n_within(df: DataFrame, key: str, order: list[Column], n: int | None,
+def top_n_within(df: DataFrame, key: str | list[str], order: list[Column], n: int | None,
                  name: str = "rank") -> DataFrame:
     """First ``n`` rows of each ``key`` group with their 1-based rank.
 
@@ -64,7 +70,7 @@ def top_n_within(df: DataFrame, key: str, order: list[Column], n: int | None,
         return rank_within(df, key, order, name)
     if n <= 0:
         return df.where(F.lit(False)).withColumn(name, F.lit(0))
-    w = Window.partitionBy(key).orderBy(*order)
+    w = Window.partitionBy(*_keys(key)).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= F.lit(n))
 
 

@@ -62,3 +62,8 @@ def catalog_sizes_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
 def list_genres(spark: SparkSession, base_dir: str) -> DataFrame:
     """The catalog's genres, once each ignoring case, in sorted order."""
     return cat.list_genres(catalog_of(spark, base_dir))
+
+
+def build_catalog_reference_limits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalog under fixed-width storage limits (cut text, capped means)."""
+    return cat.build_catalog_with_limits(read_movies(spark, base_dir), read_ratings(spark, base_dir))
