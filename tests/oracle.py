@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import math
 import os
 from pathlib import Path
@@ -46,6 +47,10 @@ def _norm(v):
         return (4, str(v))
     if isinstance(v, (int, float)):
         return _num(float(v)) if isinstance(v, float) else (1, v)
+    if isinstance(v, _dt.date) and not isinstance(v, _dt.datetime):
+        return (2, pd.Timestamp(v).value)
+    if isinstance(v, _dt.datetime) and not isinstance(v, pd.Timestamp):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return (2, v.tz_convert("UTC").value if v.tzinfo else v.value)
     return (3, str(v))
