@@ -10,7 +10,7 @@ pair before grouping, so a hot group costs one partial row per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.ordering import rank_order
@@ -18,7 +18,9 @@ from reelrank.functions.timeutil import utc_year
 from reelrank.operators.catalog import explode_genres
 from reelrank.operators.numbering import top_n_within
 
-_NON_NULL = F.col("rating").isNotNull()
+
+def _voted() -> Column:
+    return F.col("rating").isNotNull()
 
 
 def vote_counts_per_movie(ratings: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def film_genre_keys(movies: DataFrame) -> DataFrame:
 
 def rating_histogram_per_genre(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Number of votes per genre key and vote value; each film counts once per distinct key."""
-    per_film = (ratings.where(_NON_NULL).groupBy("movie_id", "rating")
+    per_film = (ratings.where(_voted()).groupBy("movie_id", "rating")
                 .agg(F.count(F.lit(1)).alias("votes")))
     joined = per_film.join(film_genre_keys(movies), "movie_id")
     return joined.groupBy("genre_key", "rating").agg(F.sum("votes").alias("votes"))
@@ -66,7 +68,7 @@ def rating_histogram_per_genre(movies: DataFrame, ratings: DataFrame) -> DataFra
 
 def voter_genre_preferences(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per voter and genre key: number of votes and mean vote value."""
-    per_pair = (ratings.where(_NON_NULL).groupBy("user_id", "movie_id")
+    per_pair = (ratings.where(_voted()).groupBy("user_id", "movie_id")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
     joined = per_pair.join(film_genre_keys(movies), "movie_id")
     return (joined.groupBy("user_id", "genre_key")
