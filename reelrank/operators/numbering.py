@@ -5,10 +5,10 @@ to one task, and one genre may hold a third of the catalog.  Full rankings
 therefore use a global range-partitioned sort instead: the sort spreads a hot
 genre over many partitions, each row learns its place inside its partition,
 and per-partition row counts (one small row per partition) turn that into a
-global position.  The sorted rows are checkpointed to the shared checkpoint
-folder first, which pins partition boundaries and cuts the lineage, so the
-count pass and the numbering pass see the same rows even if an executor is
-lost in between.
+global position.  The sorted rows and their (partition, row) tags are
+written once to the shared checkpoint folder, which pins the tags and cuts
+the lineage, so the count pass and the numbering pass see the same rows
+even if an executor is lost in between.
 
 Bounded top-N uses the window form: Spark plans it with a partial group limit
 before the shuffle, so a hot genre ships at most N rows per input partition.
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.plans.workspace import ensure_checkpoint_dir
+from reelrank.plans.workspace import fresh_dir
 
 _PART = "__part"
 _ROWID = "__rowid"
@@ -27,12 +27,16 @@ _ROWID = "__rowid"
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add ``name``: the 1-based place of each row in ``order`` over the whole frame."""
-    ensure_checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
     cols = df.columns
     tagged = (df.orderBy(*order)
               .select("*", F.spark_partition_id().alias(_PART),
-                      F.monotonically_increasing_id().alias(_ROWID))
-              .checkpoint(eager=True))
+                      F.monotonically_increasing_id().alias(_ROWID)))
+    # Materialise the tags once in the shared folder: every later pass reads
+    # the same values, whatever happens to the executors that computed them.
+    path = fresh_dir(spark, "numbering")
+    tagged.write.parquet(path)
+    tagged = spark.read.schema(tagged.schema).parquet(path)
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     # One row per sorted partition: the bound is the partition count, not the data.

@@ -3,9 +3,10 @@
 Votes are the large input and a single film may draw a tenth of them, so
 every statistic that joins votes to films first reduces the votes by
 ``movie_id`` (partial aggregation runs before the shuffle) and joins the
-reduced rows, never the raw vote log.  Distinct counts use Spark's
-two-level distinct aggregation, which deduplicates on the (group, value)
-pair before grouping, so a hot group costs one partial row per partition.
+reduced rows, never the raw vote log.  Distinct counts are two-level
+aggregations: votes are first reduced per (group, value) pair, then the
+pairs are counted per group, so a hot group costs one partial row per
+partition and pair.
 """
 
 from __future__ import annotations
@@ -23,34 +24,41 @@ def _voted() -> Column:
     return F.col("rating").isNotNull()
 
 
+def _pair_totals(ratings: DataFrame, keys: list) -> DataFrame:
+    """First level of a two-level aggregation: rows, votes, vote sum and times per key tuple."""
+    return ratings.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"), F.count("rating").alias("n"),
+        F.sum("rating").alias("s"), F.min("ts").alias("t0"), F.max("ts").alias("t1"))
+
+
 def vote_counts_per_movie(ratings: DataFrame) -> DataFrame:
-    """Rows, non-null votes, distinct voters and first/last vote time per film id."""
-    return ratings.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count("rating").alias("votes"),
-        F.countDistinct("user_id").alias("voters"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"))
+    """Rows, non-null votes, distinct voters and first/last vote time per film id.
+
+    Votes are first reduced per (film, voter) pair; counting those pairs per
+    film then gives the distinct voters without a second copy of the votes.
+    """
+    pairs = _pair_totals(ratings, ["movie_id", "user_id"])
+    return pairs.groupBy("movie_id").agg(
+        F.sum("rows").alias("row_count"), F.sum("n").alias("votes"),
+        F.count(F.lit(1)).alias("voters"), F.min("t0").alias("first_ts"),
+        F.max("t1").alias("last_ts"))
 
 
 def votes_per_year(ratings: DataFrame) -> DataFrame:
     """Rows, votes, voters and mean vote per UTC year of the vote time (null year kept)."""
-    return ratings.groupBy(utc_year("ts").alias("year")).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count("rating").alias("votes"),
-        F.countDistinct("user_id").alias("voters"),
-        F.avg("rating").alias("mean_rating"))
+    pairs = _pair_totals(ratings.withColumn("year", utc_year("ts")), ["year", "user_id"])
+    return pairs.groupBy("year").agg(
+        F.sum("rows").alias("row_count"), F.sum("n").alias("votes"),
+        F.count(F.lit(1)).alias("voters"), (F.sum("s") / F.sum("n")).alias("mean_rating"))
 
 
 def user_activity(ratings: DataFrame) -> DataFrame:
     """Per voter: rows, votes, distinct films, mean vote, first and last vote time."""
-    return ratings.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count("rating").alias("votes"),
-        F.countDistinct("movie_id").alias("films"),
-        F.avg("rating").alias("mean_rating"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"))
+    pairs = _pair_totals(ratings, ["user_id", "movie_id"])
+    return pairs.groupBy("user_id").agg(
+        F.sum("rows").alias("row_count"), F.sum("n").alias("votes"),
+        F.count(F.lit(1)).alias("films"), (F.sum("s") / F.sum("n")).alias("mean_rating"),
+        F.min("t0").alias("first_ts"), F.max("t1").alias("last_ts"))
 
 
 def film_genre_keys(movies: DataFrame) -> DataFrame:

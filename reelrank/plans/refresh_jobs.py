@@ -7,6 +7,7 @@ functions of :mod:`reelrank.plans.refresh` directly to choose the target.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +47,12 @@ def refresh_catalog(spark: SparkSession, base_dir: str, target: str | None = Non
 def _lines_refresh(spark: SparkSession, movie_lines: DataFrame, rating_lines: DataFrame,
                    keys: tuple[str, ...], target: str) -> DataFrame:
     """Refresh from movies and ratings CSV lines identified by ``keys`` (file, then line)."""
-    movies_checked = csv_lines.checked_movie_lines(movie_lines)
-    ratings_checked = csv_lines.checked_rating_lines(rating_lines)
+    # Checked lines feed both the quarantine and the refresh; keep them
+    # (recomputable from the lines if an executor is lost).
+    movies_checked = csv_lines.checked_movie_lines(movie_lines).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    ratings_checked = csv_lines.checked_rating_lines(rating_lines).persist(
+        StorageLevel.MEMORY_AND_DISK)
     quarantine = [*keys, "line", "reason"]
     write_table(movies_checked.where(F.col("reason").isNotNull()).select(*quarantine),
                 f"{target}/quarantine_movie_lines")
@@ -56,6 +61,8 @@ def _lines_refresh(spark: SparkSession, movie_lines: DataFrame, rating_lines: Da
     films = rf.first_delivered(csv_lines.movie_records(movies_checked, keys), list(keys))
     votes = csv_lines.typed_votes(ratings_checked, keys)
     rf.refresh(spark, films, votes, target)
+    movies_checked.unpersist()
+    ratings_checked.unpersist()
     return rf.current_catalog(spark, target)
 
 
