@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,10 +108,13 @@ def search(catalog: DataFrame, n: int | None = None, regex: str | None = None,
 
 def first_n_overall(catalog: DataFrame, n: int) -> DataFrame:
     """The first ``n`` catalog rows in stored order (not the ``n`` best-rated films)."""
+    # A top-n: each partition keeps its first n rows before they are merged,
+    # so at most n rows per partition move, and numbering n rows is local.
     head = catalog.orderBy(*catalog_order()).limit(int(n))
-    return number_rows(head, catalog_order(), "position").select(
-        "position", "genre", "movie_id", "title", "year",
-        display_rating("rating").alias("rating"))
+    numbered = head.withColumn(
+        "position", F.row_number().over(Window.orderBy(*catalog_order())).cast("long"))
+    return numbered.select("position", "genre", "movie_id", "title", "year",
+                           display_rating("rating").alias("rating"))
 
 
 def report_lines(hits: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from reelrank.plans import refresh as rf
 from reelrank.plans.workspace import fresh_dir
 from reelrank.sources import archives as arc
 from reelrank.sources import csv_lines
+from reelrank.sources.csv_files import read_csv_lines
 from reelrank.sources.store import (
     read_partitioned_catalog,
     read_report_csv,
@@ -74,6 +75,16 @@ def refresh_from_csv_files(spark: SparkSession, base_dir: str, target: str | Non
                           read_rating_lines(spark, base_dir), ("file_name", "line_no"), target)
 
 
+def refresh_from_csv_paths(spark: SparkSession, movies_path: str, ratings_path: str,
+                           target: str) -> DataFrame:
+    """Full refresh from movies and ratings CSV files on disk; returns the stored catalog.
+
+    Files are read in path order, which is the delivery order of their records.
+    """
+    return _lines_refresh(spark, read_csv_lines(spark, movies_path),
+                          read_csv_lines(spark, ratings_path), ("file_name", "line_no"), target)
+
+
 def refresh_from_archives(spark: SparkSession, base_dir: str, target: str | None = None
                           ) -> DataFrame:
     """Full refresh from uploaded zip archives; unusable archives are reported with a reason."""

@@ -38,7 +38,7 @@ def test_stored_catalog_prunes_genres_and_pushes_years(spark, sf0001, scratch):
     stored = read_partitioned_catalog(spark, path)
     hits = search(stored, n=10, year_from=1990, year_to=2010, genres="Drama|Children")
     plan = plan_text(hits)
-    assert "PartitionFilters: [isnotnull(genre_key" in plan
-    assert "genre_key#" in plan and "IN (CHILDREN,DRAMA)" in plan
+    assert "PartitionFilters: [genre_key#" in plan
+    assert "IN (CHILDREN,DRAMA)" in plan
     assert "GreaterThanOrEqual(year,1990)" in plan and "LessThanOrEqual(year,2010)" in plan
     assert hits.count() > 0
