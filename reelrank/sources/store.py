@@ -142,3 +142,13 @@ def write_report_csv(report: DataFrame, path: str, order: list[str]) -> None:
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report written by :func:`write_report_csv` with its declared schema."""
     return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+
+
+def write_report_text(lines: DataFrame, path: str) -> None:
+    """Write report lines ``(line_no, line)`` as text files whose name order is line order.
+
+    Lines are range-partitioned on ``line_no``, so a large report is written by
+    many tasks and the part files, read in name order, give the report.
+    """
+    (lines.repartitionByRange("line_no").sortWithinPartitions("line_no").select("line")
+     .write.mode("overwrite").text(path))

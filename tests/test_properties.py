@@ -114,3 +114,17 @@ def test_refresh_twice_and_failed_refresh_keeps_catalog(spark, odd_dir, scratch)
             cat.catalog_from(broken, ratings.groupBy("movie_id").agg(F.avg("rating")
                                                                      .alias("rating"))))
     assert sorted(rf.current_catalog(spark, target).collect()) == before
+
+
+def test_report_text_files_concatenate_in_order(spark, catalog, scratch):
+    from reelrank.sources.store import write_report_text
+
+    lines = srch.full_report(catalog)
+    path = os.path.join(scratch, "report_text")
+    write_report_text(lines, path)
+    parts = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    text = []
+    for part in parts:
+        with open(os.path.join(path, part), encoding="utf-8") as f:
+            text += f.read().split("\n")[:-1]
+    assert text == [r.line for r in lines.orderBy("line_no").collect()]
