@@ -122,7 +122,7 @@ def genre_blocks(catalog: DataFrame) -> DataFrame:
     return number_vocabulary(catalog, "genre_key", "block")
 
 
-# Storage limits of the original relational layout: staged titles and genre
+# Storage limits of fixed-width relational staging: staged titles and genre
 # lists hold 200 characters, catalog titles 190, and means at most 9.99999.
 STAGED_TEXT_LIMIT = 200
 CATALOG_TITLE_LIMIT = 190

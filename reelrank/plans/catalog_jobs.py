@@ -64,6 +64,6 @@ def list_genres(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.list_genres(catalog_of(spark, base_dir))
 
 
-def build_catalog_reference_limits(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_catalog_storage_limits(spark: SparkSession, base_dir: str) -> DataFrame:
     """The catalog under fixed-width storage limits (cut text, capped means)."""
     return cat.build_catalog_with_limits(read_movies(spark, base_dir), read_ratings(spark, base_dir))
