@@ -130,3 +130,40 @@ def genre_pair_counts(catalog: DataFrame) -> DataFrame:
                                       lambda b: F.struct(a.alias("genre_a"), b.alias("genre_b"))))
     )).alias("p"))
     return pairs.groupBy("p.genre_a", "p.genre_b").agg(F.count(F.lit(1)).alias("films"))
+
+
+def genre_vote_trend(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per genre key and UTC year of the vote: number of votes and mean vote.
+
+    A film's votes count once for every distinct genre key of the film; votes
+    without a time are left out.  Votes are reduced per (film, year) first.
+    """
+    per_film = (ratings.where(_voted() & F.col("ts").isNotNull())
+                .groupBy("movie_id", utc_year("ts").alias("year"))
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
+    joined = per_film.join(film_genre_keys(movies), "movie_id")
+    return (joined.groupBy("genre_key", "year")
+            .agg(F.sum("n").alias("votes"), F.sum("s").alias("__s"))
+            .select("genre_key", "year", "votes", (F.col("__s") / F.col("votes")).alias("mean_rating")))
+
+
+def top_n_per_genre_bayesian(catalog_with_votes: DataFrame, ratings: DataFrame, n: int = 3,
+                             prior_votes: float = 10.0) -> DataFrame:
+    """Best ``n`` films per genre by Bayesian average instead of the raw mean.
+
+    score = (votes * mean + prior_votes * C) / (votes + prior_votes), where C
+    is the mean of all non-null votes: a film with one perfect vote no longer
+    outranks a film loved by hundreds.  Ties by more votes, then smaller id.
+    """
+    overall = ratings.where(_voted()).select(F.avg("rating")).scalar()
+    scored = catalog_with_votes.withColumn(
+        "score", (F.col("votes") * F.col("rating") + F.lit(prior_votes) * overall)
+        / (F.col("votes") + F.lit(prior_votes)))
+    order = [F.col("score").desc(), F.col("votes").desc(), F.col("movie_id").asc(),
+             F.col("genre").asc()]
+    ranked = top_n_within(scored, "genre_key", order, n, "rank")
+    blocks = ranked.select("genre_key").distinct().select(
+        "genre_key", F.dense_rank().over(Window.orderBy("genre_key")).cast("int").alias("block"))
+    return ranked.join(blocks, "genre_key").select(
+        "block", F.col("rank").cast("int").alias("rank"), "genre", "movie_id", "title", "year",
+        "votes", "score")

@@ -87,3 +87,14 @@ def orphan_votes(spark: SparkSession, base_dir: str) -> DataFrame:
 def unrated_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Films that never reach the catalog because no vote is usable."""
     return quality.unrated_movies(read_movies(spark, base_dir), read_ratings(spark, base_dir))
+
+
+def genre_vote_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Votes and mean vote per genre and year the votes were cast."""
+    return stats.genre_vote_trend(read_movies(spark, base_dir), read_ratings(spark, base_dir))
+
+
+def top3_per_genre_bayesian(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three best films per genre by Bayesian average (prior of 10 votes at the overall mean)."""
+    movies, ratings = read_movies(spark, base_dir), read_ratings(spark, base_dir)
+    return stats.top_n_per_genre_bayesian(cat.catalog_with_votes(movies, ratings), ratings, 3)
