@@ -11,4 +11,5 @@
 * ``graph``     - connected clusters of the co-voting graph.
 * ``model``     - bias baseline, vote prediction and recommendations.
 * ``approx``    - small-memory estimates (distinct counts, medians, heavy hitters).
+* ``joins``     - broadcast decisions from measured table sizes.
 """

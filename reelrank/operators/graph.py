@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.model import broadcast_if_small
+from reelrank.operators.joins import broadcast_if_small
 from reelrank.plans.workspace import fresh_dir
 
 

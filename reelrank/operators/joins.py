@@ -1,0 +1,27 @@
+"""Join helpers that decide on broadcasting from a measured size.
+
+A table keyed by film (offsets, labels, genre keys) is joined to per-vote or
+per-pair rows, where one film may hold a tenth of the rows.  Broadcasting the
+film table keeps the big side where it is and avoids a skewed join
+partition; it is done only when the film table's row count, measured once,
+is under a bound, and otherwise the join is left to Spark's planner.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Film-side tables hold one row (a few numbers) per film; five million rows
+# stay well under a few hundred megabytes per executor.
+MAX_BROADCAST_ROWS = 5_000_000
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS
+                       ) -> Callable[[DataFrame], DataFrame]:
+    """A function marking tables like ``table`` for broadcast when ``table`` is small enough."""
+    if table.count() <= max_rows:
+        return F.broadcast
+    return lambda df: df
