@@ -13,7 +13,7 @@ import pandas as pd
 
 from reelrank.plans.refresh_jobs import refresh_from_archives
 
-SUFFIX = re.compile(r"\s\(([0-9]{4})\)[ \t ]*\Z")
+SUFFIX = re.compile(r"\s\(([0-9]{4})\)[ \t\u00a0]*\Z")
 INT = re.compile(r"-?[0-9]+\Z")
 DEC = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?\Z")
 
@@ -48,7 +48,7 @@ def _expected_catalog(archives: pd.DataFrame) -> list[tuple]:
             for no, line in enumerate(lines, start=1):
                 text = line.removesuffix("\r")
                 if kinds[member] == "movies.csv":
-                    text = text.removeprefix("﻿")
+                    text = text.removeprefix("\ufeff")
                 if no == 1 or text == "":
                     continue
                 f = _fields(text)
