@@ -19,6 +19,7 @@ from reelrank.functions.timeutil import utc_year
 from reelrank.operators.catalog import explode_genres
 from reelrank.operators.joins import broadcast_if_small
 from reelrank.operators.numbering import top_n_within
+from reelrank.operators.staging import vote_sums
 
 
 def _voted() -> Column:
@@ -158,7 +159,10 @@ def top_n_per_genre_bayesian(catalog_with_votes: DataFrame, ratings: DataFrame,
     is the mean of all non-null votes: a film with one perfect vote no longer
     outranks a film loved by hundreds.  Ties by more votes, then smaller id.
     """
-    overall = ratings.where(_voted()).select(F.avg("rating")).scalar()
+    # The overall mean comes from the same per-film sums the catalog is built
+    # from, so the vote log is aggregated once.
+    sums = vote_sums(ratings)
+    overall = sums.select(F.sum("rating_sum") / F.sum("votes")).scalar()
     scored = catalog_with_votes.withColumn(
         "score", (F.col("votes") * F.col("rating") + F.lit(prior_votes) * overall)
         / (F.col("votes") + F.lit(prior_votes)))

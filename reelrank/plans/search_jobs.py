@@ -10,16 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import search as srch
 from reelrank.plans.catalog_jobs import catalog_of
+from reelrank.plans.workspace import materialize
+
+
+def _stored_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalog written once, for searches that read it twice (ranking and genre blocks).
+
+    Without it the vote log would be aggregated twice in one plan.
+    """
+    return materialize(catalog_of(spark, base_dir), "catalog")
 
 
 def search_top3_per_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three best-rated films of every genre, with one-decimal ratings."""
-    return srch.search(catalog_of(spark, base_dir), n=3)
+    return srch.search(_stored_catalog(spark, base_dir), n=3)
 
 
 def top_n_per_genre(spark: SparkSession, base_dir: str, n: int | None = 1) -> DataFrame:
     """The best ``n`` rows of every genre (default: the single best)."""
-    return srch.search(catalog_of(spark, base_dir), n=n)
+    return srch.search(_stored_catalog(spark, base_dir), n=n)
 
 
 def search_filtered(spark: SparkSession, base_dir: str) -> DataFrame:
