@@ -42,3 +42,40 @@ def test_stored_catalog_prunes_genres_and_pushes_years(spark, sf0001, scratch):
     assert "IN (CHILDREN,DRAMA)" in plan
     assert "GreaterThanOrEqual(year,1990)" in plan and "LessThanOrEqual(year,2010)" in plan
     assert hits.count() > 0
+
+
+def _all_plans(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_cross_products_or_python_in_core_jobs(spark, sf0001):
+    from reelrank.plans import (
+        analysis_jobs,
+        catalog_jobs,
+        history_jobs,
+        request_jobs,
+        search_jobs,
+        stats_jobs,
+    )
+
+    jobs = [catalog_jobs.build_catalog, catalog_jobs.rank_in_genre, catalog_jobs.list_genres,
+            search_jobs.search_top3_per_genre, search_jobs.search_filtered,
+            search_jobs.search_report_default, stats_jobs.voter_genre_preferences,
+            stats_jobs.genre_pair_counts, stats_jobs.top3_per_genre_bayesian,
+            history_jobs.top3_per_genre_as_of_year, history_jobs.catalog_change_report,
+            request_jobs.batch_search_requests, request_jobs.search_requests_invalid,
+            analysis_jobs.approx_heavy_hitter_movies]
+    for job in jobs:
+        plan = _all_plans(job(spark, sf0001))
+        assert "CartesianProduct" not in plan, job.__name__
+        assert "BroadcastNestedLoopJoin" not in plan, job.__name__
+        assert not any(node in plan for node in PYTHON_NODES), job.__name__
+
+
+def test_all_genre_search_aggregates_votes_once(spark, sf0001):
+    from reelrank.plans import search_jobs
+
+    df = search_jobs.search_top3_per_genre(spark, sf0001)
+    df.collect()
+    plan = _all_plans(df)
+    assert "ratings.parquet" not in plan
