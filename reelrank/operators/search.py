@@ -90,7 +90,9 @@ def search(catalog: DataFrame, n: int | None = None, regex: str | None = None,
            genres: str | Sequence[str] | None = None) -> DataFrame:
     """Hits of one search: ``block, rank, genre, movie_id, title, year, rating`` (shown).
 
-    Ordered by block, then rank.
+    Ordered by block, then rank.  Without a genre list the catalog is read
+    twice (ranking and the block numbers of all its genres), so pass a stored
+    catalog rather than one computed from the vote log.
     """
     filtered = filter_title_regex(filter_year_range(catalog, year_from, year_to), regex)
     tokens = genre_tokens(genres)
