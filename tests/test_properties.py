@@ -128,3 +128,25 @@ def test_report_text_files_concatenate_in_order(spark, catalog, scratch):
         with open(os.path.join(path, part), encoding="utf-8") as f:
             text += f.read().split("\n")[:-1]
     assert text == [r.line for r in lines.orderBy("line_no").collect()]
+
+
+def test_numbering_matches_a_sort_with_a_hot_key(spark):
+    import random
+
+    from reelrank.operators.numbering import number_rows, rank_within
+
+    rng = random.Random(5)
+    # Made-up rows: one key holds about a third of them, values repeat.
+    rows = [("hot" if rng.random() < 0.34 else f"k{rng.randint(0, 30)}", rng.randint(0, 50), i)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, v int, id int").repartition(9)
+    order = [F.col("v").desc(), F.col("id").asc()]
+    got = {r.id: r.rank for r in rank_within(df, "k", order, "rank").collect()}
+    expected = {}
+    for key in {k for k, _, _ in rows}:
+        members = sorted((r for r in rows if r[0] == key), key=lambda r: (-r[1], r[2]))
+        expected.update({r[2]: i + 1 for i, r in enumerate(members)})
+    assert got == expected
+    positions = {r.id: r.position for r in number_rows(df, [F.col("k").asc()] + order).collect()}
+    flat = sorted(rows, key=lambda r: (r[0], -r[1], r[2]))
+    assert positions == {r[2]: i + 1 for i, r in enumerate(flat)}
