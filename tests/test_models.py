@@ -140,3 +140,40 @@ def test_recommendations_are_unseen_catalog_films(spark, sf0001):
               for u in v[v.rating.notna()].user_id.unique()}
     for user, n in per_user.size().items():
         assert n == min(10, unseen[user])
+
+
+def test_genre_affinity_recommendations_match_scoring_every_pair(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from reelrank.plans.catalog_jobs import catalog_of
+
+    ratings = read_ratings(spark, sf0001)
+    fitted = model.fit_biases(model.valid_votes(ratings), lam=10.0)
+    catalog = catalog_of(spark, sf0001).cache()
+    voted = ratings.where(F.col("rating").isNotNull())
+    recs = model.recommend_by_genre_affinity(fitted, voted, catalog, k=10).toPandas()
+    mu = fitted.mu
+    bu = fitted.users.toPandas().set_index("user_id").b_u
+    bi = fitted.movies.toPandas().set_index("movie_id").b_i
+    fg = catalog.select("movie_id", "genre_key").distinct().toPandas()
+    r = voted.toPandas()
+    v = r[(r.rating >= 0.5) & (r.rating <= 5.0)].copy()
+    v["e"] = v.rating - mu - v.user_id.map(bu).fillna(0) - v.movie_id.map(bi).fillna(0)
+    pairs = v.groupby(["user_id", "movie_id"]).agg(n=("e", "size"), e=("e", "sum")).reset_index()
+    per_genre = (pairs.merge(fg, on="movie_id").groupby(["user_id", "genre_key"])
+                 .agg(e=("e", "sum"), n=("n", "sum")).reset_index())
+    affinity = {(u, g): e / (n + 5.0) for u, g, e, n in
+                zip(per_genre.user_id, per_genre.genre_key, per_genre.e, per_genre.n)}
+    genres = fg.groupby("movie_id").genre_key.apply(list).to_dict()
+    seen = set(zip(r.user_id, r.movie_id))
+    expected = []
+    for u in sorted(r.user_id.unique()):
+        scored = []
+        for i, gs in genres.items():
+            if (u, i) in seen:
+                continue
+            b = bi.get(i, 0.0)
+            s = mu + bu.get(u, 0.0) + b + max(affinity.get((u, g), 0.0) for g in gs)
+            scored.append((-s, -b, i))
+        expected += [(u, k + 1, c[2]) for k, c in enumerate(sorted(scored)[:10])]
+    assert sorted(zip(recs.user_id, recs["rank"], recs.movie_id)) == sorted(expected)
