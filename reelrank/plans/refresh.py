@@ -122,9 +122,9 @@ def rerun_loader(spark: SparkSession, movies: DataFrame, ratings: DataFrame, sta
         .withColumn("from_before", F.lit(False)))
     write_table(films, f"{target}/staged_films")
     write_table(means, f"{target}/staged_means")
+    means_schema = "movie_id long, rating double, from_before boolean"
     return (read_table(spark, f"{target}/staged_films", STAGED_FILMS_SCHEMA),
-            spark.read.parquet(f"{target}/staged_means").select("movie_id", "rating",
-                                                                 "from_before"))
+            spark.read.schema(means_schema).parquet(f"{target}/staged_means"))
 
 
 def first_delivered(records: DataFrame, position: list[str]) -> DataFrame:

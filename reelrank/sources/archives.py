@@ -27,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LINE_SCHEMA = "archive_id long, member string, kind string, line_no long, line string"
 STATUS_SCHEMA = ("archive_id long, file_name string, readable boolean, has_movies boolean, "
                  "has_ratings boolean, members int")
+LINES_PER_BATCH = 50_000
 # Member names that carry each kind of file, alone or at the end of a folder path.
 MEMBER_KINDS = {"movies.csv": "movies", "ratings.csv": "ratings"}
 
@@ -86,9 +87,12 @@ def _line_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 lines = text.split("\n")
                 if lines and lines[-1] == "":
                     lines.pop()
-                yield pd.DataFrame({
-                    "archive_id": archive_id, "member": name, "kind": kind,
-                    "line_no": range(1, len(lines) + 1), "line": lines})
+                # Emit bounded Arrow batches however large the member is.
+                for start in range(0, len(lines), LINES_PER_BATCH):
+                    chunk = lines[start:start + LINES_PER_BATCH]
+                    yield pd.DataFrame({
+                        "archive_id": archive_id, "member": name, "kind": kind,
+                        "line_no": range(start + 1, start + len(chunk) + 1), "line": chunk})
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
