@@ -150,3 +150,26 @@ def test_numbering_matches_a_sort_with_a_hot_key(spark):
     positions = {r.id: r.position for r in number_rows(df, [F.col("k").asc()] + order).collect()}
     flat = sorted(rows, key=lambda r: (r[0], -r[1], r[2]))
     assert positions == {r[2]: i + 1 for i, r in enumerate(flat)}
+
+
+def test_upsert_rebuilds_only_changed_films(spark):
+    from fixture_data import movies_df, ratings_df
+    from reelrank.operators.history import upsert_votes
+    from reelrank.operators.staging import means_from_sums, vote_sums
+
+    movies, ratings = movies_df(spark), ratings_df(spark)
+    films = dedupe_movies(movies).select("movie_id", "title", "genres")
+    base = ratings.where(F.col("movie_id") != 10)
+    batch = ratings.where(F.col("movie_id") == 10)
+    sums = vote_sums(base)
+    # Mark the stored rows, made up for the test, to see which ones get rebuilt.
+    stored = cat.catalog_from(films, means_from_sums(sums)).withColumn(
+        "title", F.concat(F.lit("stored "), F.col("title")))
+    merged_sums, merged = upsert_votes(films, sums, stored, batch)
+    rows = merged.collect()
+    assert {r.title for r in rows if r.movie_id == 10} == {"Backward Glance"}
+    assert all(r.title.startswith("stored ") for r in rows if r.movie_id != 10)
+    full = cat.build_catalog(movies, ratings)
+    assert sorted((r.movie_id, r.genre, r.rating) for r in rows) == sorted(
+        (r.movie_id, r.genre, r.rating) for r in full.collect())
+    assert merged_sums.count() == vote_sums(ratings).count()
