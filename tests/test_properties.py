@@ -173,3 +173,15 @@ def test_upsert_rebuilds_only_changed_films(spark):
     assert sorted((r.movie_id, r.genre, r.rating) for r in rows) == sorted(
         (r.movie_id, r.genre, r.rating) for r in full.collect())
     assert merged_sums.count() == vote_sums(ratings).count()
+
+
+def test_insert_if_absent_keeps_staged_records(spark):
+    from reelrank.operators.staging import insert_missing
+
+    # Film records made up for the test: id 1 is delivered again with another title.
+    stored = spark.createDataFrame([(1, "First (2000)", "Drama", 1)],
+                                   "movie_id long, title string, genres string, pos long")
+    delivery = spark.createDataFrame([(1, "Other (2001)", "War", 5), (2, "New (2002)", None, 6)],
+                                     "movie_id long, title string, genres string, pos long")
+    merged = {r.movie_id: (r.title, r.genres) for r in insert_missing(stored, delivery).collect()}
+    assert merged == {1: ("First (2000)", "Drama"), 2: ("New (2002)", None)}
