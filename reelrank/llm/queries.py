@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import bpe, fingerprints, mixing, sharding, url_rules
+from reelrank.llm import bpe, embedding_links, extraction, fingerprints, mixing, sharding, toxicity, url_rules
+from reelrank.llm.labelled_pages import training_pages
 
 SHARDS = 24
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -52,3 +53,33 @@ def judge_page_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Judge the URL of every page by rules and by the aliases that pages declare."""
     pages = _table(spark, base_dir, "pages")
     return url_rules.judge_urls(pages, url_rules.declared_links(pages), URL_RULES)
+
+
+def extract_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extract the main text of all pages."""
+    return extraction.extract_main_text(_table(spark, base_dir, "pages"), extraction.train_labeller(training_pages()))
+
+
+TOXIC_FROM = 0.7
+
+
+def held_out() -> Column:
+    """Whether a document is kept from training: a third of all ids."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, base_dir: str) -> toxicity.ToxicityModel:
+    """Model fitted on the labelled documents that aren't held out."""
+    labels = _table(spark, base_dir, "labels").where(~held_out())
+    return toxicity.fit_toxicity(_table(spark, base_dir, "documents"), labels)
+
+
+def score_corpus_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score all documents for toxicity with a model that saw no held-out label."""
+    scores = toxicity.score_toxicity(_table(spark, base_dir, "documents"), toxicity_model(spark, base_dir))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def link_corpus_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Link all embeddings with a cosine of 0.9 or more."""
+    return embedding_links.link_embeddings(_table(spark, base_dir, "embeddings"))
