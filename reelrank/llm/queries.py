@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import bpe, embedding_links, extraction, fingerprints, mixing, sharding, toxicity, url_rules
+from reelrank.llm import bpe, embedding_links, extraction, fingerprints, mixing, repeated_text, sharding, toxicity, url_rules
 from reelrank.llm.labelled_pages import training_pages
 
 SHARDS = 24
@@ -83,3 +83,9 @@ def score_corpus_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def link_corpus_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Link all embeddings with a cosine of 0.9 or more."""
     return embedding_links.link_embeddings(_table(spark, base_dir, "embeddings"))
+
+
+def remove_corpus_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Remove passages of 50 bytes or more that a document with a smaller id holds."""
+    cleaned = repeated_text.remove_repeats(_table(spark, base_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
