@@ -9,6 +9,7 @@ passage that a third of all documents contain costs one entry per chunk.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -21,13 +22,14 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-def in_chunks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
-    """``(chunk, id, text)`` for every row, and the number of chunks; null texts become empty."""
+def in_chunks(docs: DataFrame, id_col: str, text_col: str, keep: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """``(chunk, id, text)`` and ``keep_0``, ``keep_1``... for every row, and the number of chunks; null texts become empty."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     chunks = int(size // CHUNK_BYTES) + 1
     return docs.select(F.pmod(F.xxhash64(F.col(id_col), text), F.lit(chunks)).cast("int").alias("chunk"),
-                       F.col(id_col).alias("id"), text.alias("text")), chunks
+                       F.col(id_col).alias("id"), text.alias("text"),
+                       *[F.col(c).alias(f"keep_{i}") for i, c in enumerate(keep)]), chunks
 
 
 def text_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

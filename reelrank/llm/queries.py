@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import bpe, embedding_links, extraction, fingerprints, mixing, repeated_text, sharding, toxicity, url_rules
+from reelrank.llm import bpe, embedding_links, extraction, fingerprints, mixing, repeated_text, sharding, shingle_links, toxicity, url_rules
 from reelrank.llm.labelled_pages import training_pages
 
 SHARDS = 24
@@ -89,3 +89,8 @@ def remove_corpus_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Remove passages of 50 bytes or more that a document with a smaller id holds."""
     cleaned = repeated_text.remove_repeats(_table(spark, base_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def link_corpus_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classes of near-duplicate documents, exact for 80 % of common five-word shingles."""
+    return shingle_links.link_documents(_table(spark, base_dir, "documents"))

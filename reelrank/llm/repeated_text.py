@@ -9,7 +9,7 @@ itself; levels of similar size merge, so that their sizes grow geometrically
 and every suffix is moved a logarithmic number of times.
 
 Most suffixes are settled without being sent.  The smallest hash of the
-20-byte substrings within a 50-byte string is its anchor, and neighbouring
+28-byte substrings within a 50-byte string is its anchor, and neighbouring
 strings mostly have the same one; such a run of strings is looked up as a
 whole.
 
@@ -22,16 +22,19 @@ whole.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelrank.llm.chunks import SubstringHash, first_of_group, in_chunks, packed, text_bytes, unpacked
 from reelrank.plans.workspace import materialize
 
 SHORTEST = 50
-ANCHOR = 20
+ANCHOR = 28
 BATCH = 20_000
 NO_ID = -(2**63)
 
@@ -164,16 +167,18 @@ def _least_ids(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndar
     return hashes[order][first], ids[order][first]
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """Remove every byte covered by a 50-byte string that also starts in a document with a smaller id.
 
-    Returns the id, ``n_bytes``, ``n_removed``, ``n_spans`` (removed stretches) and
-    ``kept``, the remaining bytes joined.  Strings never cross documents and are
+    Returns the id, the columns named in ``keep``, ``n_bytes``, ``n_removed``,
+    ``n_spans`` (removed stretches) and ``kept``, the remaining bytes joined.  Strings never cross documents and are
     judged on the given texts.  A null text counts as empty, texts under 50 bytes
     are kept.  A null id counts as the smallest; rows with the same id never
     remove anything from each other.
     """
-    texts, buckets = in_chunks(docs, id_col, text_col)
+    texts, buckets = in_chunks(docs, id_col, text_col, keep)
+    names = ["id", *(f"keep_{i}" for i in range(len(keep)))]
+    kinds = ", ".join(f"{c} {texts.schema[c].dataType.simpleString()}" for c in names)
 
     def send_anchors(table: pa.Table) -> pa.Table:
         hashes, ids = _Chunk(table, None).anchors()
@@ -213,14 +218,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         opens[bounds[:-1][np.diff(bounds) > 0]] = gone[bounds[:-1][np.diff(bounds) > 0]]
         removed, spans = (np.diff(np.concatenate([[0], np.cumsum(x)])[bounds]) for x in (gone, opens))
         kept = [data[a:b][~gone[a:b]].tobytes() for a, b in zip(bounds, bounds[1:])]
-        return pa.table({"id": table.column("id"), "n_bytes": np.diff(bounds), "n_removed": removed.astype(np.int64),
+        carried = {c: table.column(c) for c in names}
+        return pa.table({**carried, "n_bytes": np.diff(bounds), "n_removed": removed.astype(np.int64),
                          "n_spans": spans.astype(np.int64), "kept": pa.array(kept, pa.binary())})
 
     by_chunk = texts.groupBy("chunk")
     known = _look_up(by_chunk.applyInArrow(send_anchors, _PACKED), "anchor")
     known = known.union(_look_up(by_chunk.cogroup(known.groupBy("chunk")).applyInArrow(send_runs, _PACKED), "run"))
     known = known.union(_look_up(by_chunk.cogroup(known.groupBy("chunk")).applyInArrow(send_strings, _PACKED), "string"))
-    kind = texts.schema["id"].dataType.simpleString()
     found = by_chunk.cogroup(known.groupBy("chunk")).applyInArrow(
-        remove, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
-    return found.withColumnRenamed("id", id_col)
+        remove, f"{kinds}, n_bytes long, n_removed long, n_spans long, kept binary")
+    results = ("n_bytes", "n_removed", "n_spans", "kept")
+    return found.select(F.col("id").alias(id_col), *[F.col(f"keep_{i}").alias(c) for i, c in enumerate(keep)], *results)
