@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from reelrank.operators.stats import film_genre_keys
 
 
-def approx_distinct_voters_per_movie(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct voters per film id (all rows, null ratings included)."""
+def approx_distinct_voters_per_movie(ratings: DataFrame, size: int = 14) -> DataFrame:
+    """Estimated distinct voters per film id (all rows, null ratings included).
+
+    A film's sketch grows with its voters up to ``2 ** size`` slots, so the many
+    films with few voters take little memory; the error is about 1 % at most.
+    """
     return ratings.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("voters_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", size)).cast("long").alias("voters_est"))
 
 
 def approx_distinct_totals(ratings: DataFrame, rsd: float = 0.005) -> DataFrame:

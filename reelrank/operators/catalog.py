@@ -148,4 +148,5 @@ def build_catalog_with_limits(movies: DataFrame, ratings: DataFrame) -> DataFram
     too_long = F.length("title") > F.lit(CATALOG_TITLE_LIMIT)
     failure = F.raise_error(F.concat(F.lit("clean title longer than 190 characters for film "),
                                      F.col("movie_id").cast("string")))
-    return catalog.where(F.when(too_long, failure.cast("boolean")).otherwise(F.lit(True)))
+    # Part of the kept rows' title, so that films outside the catalog are never checked.
+    return catalog.withColumn("title", F.when(too_long, failure.cast("string")).otherwise(F.col("title")))

@@ -1,63 +1,22 @@
 """Connected clusters of the co-voting graph.
 
 Two films are linked when one voter voted on both.  Materialising those
-film-film links would emit every pair of films within each voter's history,
-so clusters are found on the voter-film graph instead: films and voters
-exchange the smallest film id they have seen until nothing changes.  The
-distinct (voter, film) edges are shuffled once by voter and kept; each round
-brings the film labels to them (broadcast when the film count allows), takes
-the minimum per voter in place and ships only per-film partial minimums.
-Labels are written to the shared folder every round, which keeps the lineage
-short and lets a lost executor recompute only the last round.
+film-film links would emit every pair of films within each voter's history.
+Linking each film to the smallest film of each of its voters connects the same
+films with one edge per vote at most, and most voters share their edges.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import broadcast_if_small
-from reelrank.plans.workspace import fresh_dir
+from reelrank.operators.components import connected_components
 
 
-def co_rating_components(ratings: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """``(movie_id, component)``: the smallest film id of each film's connected cluster.
-
-    Raises if the labels have not settled after ``max_rounds`` rounds rather
-    than return unsettled clusters.
-    """
-    spark = ratings.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Edges are shuffled once, by voter, and kept: every round reuses them in place.
-    edges = (ratings.where(F.col("rating").isNotNull()).select("user_id", "movie_id")
-             .repartition(parts, "user_id").distinct()
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    scratch = fresh_dir(spark, "co_rating_rounds")
-    labels = _round_table(edges.select("movie_id").distinct().select(
-        "movie_id", F.col("movie_id").alias("component")), f"{scratch}/labels-0")
-    film_side = broadcast_if_small(labels)
-    for rounds in range(1, max_rounds + 1):
-        # Film labels travel to the voter-partitioned edges; the minimum per
-        # voter and the join back to the edges stay inside each partition.
-        user_labels = (edges.join(film_side(labels), "movie_id")
-                       .groupBy("user_id").agg(F.min("component").alias("component")))
-        offered = (edges.join(user_labels, "user_id")
-                   .groupBy("movie_id").agg(F.min("component").alias("offer")))
-        updated = _round_table(
-            labels.join(offered, "movie_id", "left").select(
-                "movie_id",
-                F.least("component", F.coalesce("offer", "component")).alias("component"),
-                (F.col("offer") < F.col("component")).alias("moved")),
-            f"{scratch}/labels-{rounds}")
-        labels = updated.select("movie_id", "component")
-        if updated.where(F.col("moved")).limit(1).count() == 0:
-            edges.unpersist()
-            return labels
-    edges.unpersist()
-    raise RuntimeError(f"co-voting clusters did not settle within {max_rounds} rounds")
-
-
-def _round_table(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def co_rating_components(ratings: DataFrame) -> DataFrame:
+    """``(movie_id, component)``: the smallest film id of each film's connected cluster."""
+    votes = ratings.where(F.col("rating").isNotNull()).select("user_id", "movie_id")
+    smallest = votes.groupBy("user_id").agg(F.min("movie_id").alias("smallest"))
+    edges = votes.join(smallest, "user_id").select("movie_id", "smallest").distinct()
+    return connected_components(edges, "movie_id", "smallest").withColumnRenamed("node", "movie_id")

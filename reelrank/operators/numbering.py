@@ -23,6 +23,9 @@ from reelrank.plans.workspace import fresh_dir
 
 _PART = "__part"
 _ROWID = "__rowid"
+# Spark cuts groups before the shuffle up to this N (spark.sql.optimizer.windowGroupLimitThreshold);
+# beyond it a window would send whole groups to one task.
+GROUP_LIMIT = 1000
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
@@ -72,6 +75,8 @@ def top_n_within(df: DataFrame, key: str | list[str], order: list[Column], n: in
     """
     if n is None:
         return rank_within(df, key, order, name)
+    if n > GROUP_LIMIT:
+        return rank_within(df, key, order, name).where(F.col(name) <= F.lit(n))
     if n <= 0:
         return df.where(F.lit(False)).withColumn(name, F.lit(0))
     w = Window.partitionBy(*_keys(key)).orderBy(*order)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from reelrank.functions.ordering import rank_order
 from reelrank.functions.timeutil import utc_year
 from reelrank.operators.catalog import explode_genres
-from reelrank.operators.joins import broadcast_if_small
 from reelrank.operators.numbering import top_n_within
 from reelrank.operators.staging import vote_sums
 
@@ -81,8 +80,7 @@ def voter_genre_preferences(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     per_pair = (ratings.where(_voted()).groupBy("user_id", "movie_id")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
     keys = film_genre_keys(movies)
-    # One film may hold a tenth of all pairs: bring its genre keys to the pairs.
-    joined = per_pair.join(broadcast_if_small(keys)(keys), "movie_id")
+    joined = per_pair.join(keys, "movie_id")
     return (joined.groupBy("user_id", "genre_key")
             .agg(F.sum("n").alias("votes"), F.sum("s").alias("__s"))
             .select("user_id", "genre_key", "votes",

@@ -141,7 +141,9 @@ def write_report_csv(report: DataFrame, path: str, order: list[str]) -> None:
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report written by :func:`write_report_csv` with its declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    # A missing value reads as null, a quoted empty one as an empty text.
+    options = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def write_report_text(lines: DataFrame, path: str) -> None:
