@@ -61,16 +61,18 @@ def permute(spark: SparkSession, number: Column, total: int, key: int = 0) -> Co
     def step(x: Column) -> Column:
         return _feistel(x, rows, columns, key)
 
-    # Follow the numbers outside the range until each has come back.
-    steps, outside = 0, spark.range(total, rows * columns).select(F.col("id").alias("x"))
-    while not outside.isEmpty():
-        steps += 1
-        outside = outside.select(step(F.col("x")).alias("x")).where(F.col("x") >= total)
-    first = step(number)
-    if not steps:
-        return first
-    return F.aggregate(F.array_repeat(F.lit(0), steps), first,
-                       lambda x, _: F.when(x < total, x).otherwise(step(x)))
+    def walk(x: Column, steps: int) -> Column:
+        return F.aggregate(F.array_repeat(F.lit(0), steps), x, lambda y, _: F.when(y < total, y).otherwise(step(y)))
+
+    # Follow the numbers outside the range until no more of them come back: what then
+    # stays outside goes round in circles that no number of the range ever enters.
+    steps, left = 0, rows * columns - total
+    while left:
+        outside = spark.range(total, rows * columns).where(walk(F.col("id"), steps + 1) >= total).count()
+        if outside == left:
+            break
+        steps, left = steps + 1, outside
+    return walk(step(number), steps) if steps else step(number)
 
 
 def _feistel(x: Column, rows: int, columns: int, key: int) -> Column:
