@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from reelrank.plans.workspace import materialize
 
 BINS = 4096
+SALTS = 64
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -86,7 +87,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
     due = F.least(F.lit(float(most)), F.col("factor") * (1 + F.col("slope") * (length - F.col("mean"))))
     uniform = (F.shiftrightunsigned("draw", 11) + 0.5) / float(2**53)
     chance = F.col("due") - F.floor("due")
-    drawn = (rows.join(per_source, rows["source"].eqNullSafe(F.col("s")), "left").drop("s")
+    drawn = (_join_source(rows, per_source)
              .withColumn("due", due).withColumn("certain", F.floor("due"))
              # Random odds over inclusion odds, as rank / (1 + rank): between 0 and 1, a half at the expected cut.
              .withColumn("odds", F.try_divide(uniform * (1 - chance), (1 - uniform) * chance))
@@ -97,6 +98,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
                                      F.coalesce("target", F.lit(0.0)).alias("target"), "copies", (F.col("copies") * F.col("size")).cast("long").alias("taken"))
 
 
+def _join_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the columns of ``sources``, one row per source ``s``, to all rows of each source.
+
+    Every source meets its row in many tasks, so one with a third of all
+    documents is spread.
+    """
+    copies = sources.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    same = rows["source"].eqNullSafe(F.col("s")) & (F.pmod(rows["draw"], F.lit(SALTS)) == F.col("salt"))
+    return rows.join(copies, same, "left").drop("s", "salt")
+
+
 def _fill(drawn: DataFrame, most: int) -> DataFrame:
     """Take documents in rank order until their source's missing words are filled."""
     bins = drawn.where("size > 0").groupBy("source", "bin").agg(
@@ -107,7 +119,7 @@ def _fill(drawn: DataFrame, most: int) -> DataFrame:
     cuts = (bins.withColumn("missing", F.col("target") - F.sum("sure").over(source)).withColumn("below", below)
             .where("below < missing and missing <= below + words")
             .select(F.col("source").alias("s"), F.col("bin").alias("cut"), (F.col("missing") - F.col("below")).alias("rest")))
-    placed = drawn.join(cuts, drawn["source"].eqNullSafe(F.col("s")), "left").drop("s")
+    placed = _join_source(drawn, cuts)
     # Only the documents of the cut bin are put in order.
     in_bin = Window.partitionBy("source").orderBy("rank", "draw", "id").rowsBetween(Window.unboundedPreceding, 0)
     cut = (placed.where("bin = cut and size > 0")
