@@ -84,7 +84,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
                   .where("source_size > 0")
                   .select("s", "source_size", "target", factor.alias("factor"), mean.alias("mean"),
                           F.greatest(F.lit(0.0), F.least(F.lit(tilt), F.try_divide(most / F.nullif(factor, F.lit(0.0)) - 1, 1 - mean))).alias("slope")))
-    due = F.least(F.lit(float(most)), F.col("factor") * (1 + F.col("slope") * (length - F.col("mean"))))
+    # Rounded, so that whole copies stay whole: else all documents of a source at its cap would fall into its cut bin.
+    due = F.round(F.least(F.lit(float(most)), F.col("factor") * (1 + F.col("slope") * (length - F.col("mean")))), 9)
     uniform = (F.shiftrightunsigned("draw", 11) + 0.5) / float(2**53)
     chance = F.col("due") - F.floor("due")
     drawn = (_join_source(rows, per_source)
