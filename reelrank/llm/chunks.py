@@ -79,9 +79,9 @@ class SubstringHash:
         return mix((self.sums[length:] - self.sums[:n]) * self.down[:n] + np.uint64(length))
 
 
-def packed(chunk: int, buckets: int, columns: dict[str, np.ndarray]) -> pa.Table:
-    """One row per bucket with the chunk's entries in it; the first column's values decide the bucket."""
-    values = next(iter(columns.values()))
+def packed(chunk: int, buckets: int, columns: dict[str, np.ndarray], by: np.ndarray | None = None) -> pa.Table:
+    """One row per bucket with the chunk's entries in it; ``by``, or else the first column, decides the bucket."""
+    values = next(iter(columns.values())) if by is None else by
     bucket = (values % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]

@@ -39,6 +39,7 @@ BATCH = 20_000
 NO_ID = -(2**63)
 
 _PACKED = "bucket int, chunk int, hashes binary, ids binary"
+_PACKED_ANCHORS = "bucket int, chunk int, hashes binary"
 
 
 class SuffixFamily:
@@ -81,12 +82,17 @@ class SuffixFamily:
         self.found.append((other_chunks[sooner], hashes[sooner]))
 
 
-def _look_up(sent: DataFrame, kind: str) -> DataFrame:
+def _look_up(sent: DataFrame, kind: str, buckets: int) -> DataFrame:
     """``(chunk, kind, hashes)``: hashes that other chunks hold; of runs and strings, only in earlier documents."""
     def look_up(table: pa.Table) -> pa.Table:
         family = SuffixFamily(report_winners=kind == "anchor")
-        hashes, sizes = unpacked(table, "hashes", np.uint64)
-        ids, _ = unpacked(table, "ids", np.int64)
+        if kind == "anchor":
+            hashes, sizes = unpacked(table, "hashes", np.uint32)
+            hashes = hashes * np.uint64(buckets) + np.repeat(table.column("bucket").to_numpy(), sizes).astype(np.uint64)
+            ids = np.zeros(len(hashes), np.int64)
+        else:
+            hashes, sizes = unpacked(table, "hashes", np.uint64)
+            ids, _ = unpacked(table, "ids", np.int64)
         chunks = np.repeat(table.column("chunk").to_numpy(), sizes)
         for start in range(0, len(hashes), BATCH):
             part = slice(start, start + BATCH)
@@ -106,7 +112,7 @@ def _look_up(sent: DataFrame, kind: str) -> DataFrame:
 class _Chunk:
     """The runs of a chunk's 50-byte strings and what is known about them."""
 
-    def __init__(self, table: pa.Table, known: pa.Table | None):
+    def __init__(self, table: pa.Table, known: pa.Table | None, buckets: int):
         self.data, self.bounds = text_bytes(table.column("text"))
         self.ids = table.column("id").fill_null(NO_ID).to_numpy().astype(np.int64)
         self.hash = SubstringHash(self.data)
@@ -124,13 +130,17 @@ class _Chunk:
         inside = np.arange(len(least)) + SHORTEST <= self.bounds[1:][doc]
         first = inside & np.concatenate([[True], (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])])[:len(least)]
         self.start = np.flatnonzero(first)
+        # Anchors only choose what to look up, so their bucket and half of the quotient name them well enough.
+        self.buckets = np.uint64(buckets)
         self.doc, self.anchor = doc[self.start], least[self.start]
+        self.anchor = (self.anchor // self.buckets).astype(np.uint32) * self.buckets + self.anchor % self.buckets
         last = np.minimum(np.append(self.start[1:], len(self.data)), self.bounds[1:][self.doc] - SHORTEST + 1)
         self.length = last - self.start  # strings in each run
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        hashes, at = np.unique(self.anchor, return_index=True)
-        return hashes, self.ids[self.doc[at]]
+        """The chunk's anchors, and the halves of their quotients, which are sent."""
+        anchors = np.unique(self.anchor)
+        return anchors, (anchors // self.buckets).astype(np.uint32)
 
     def narrow(self) -> None:
         """Keep the runs whose anchor another document of this chunk or another chunk holds."""
@@ -181,13 +191,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kinds = ", ".join(f"{c} {texts.schema[c].dataType.simpleString()}" for c in names)
 
     def send_anchors(table: pa.Table) -> pa.Table:
-        hashes, ids = _Chunk(table, None).anchors()
-        return packed(table.column("chunk")[0].as_py(), buckets, {"hashes": hashes, "ids": ids})
+        anchors, halves = _Chunk(table, None, buckets).anchors()
+        return packed(table.column("chunk")[0].as_py(), buckets, {"hashes": halves}, by=anchors)
 
     def send_runs(table: pa.Table, known: pa.Table) -> pa.Table:
         if not table.num_rows:
             return packed(0, buckets, {"hashes": np.empty(0, np.uint64), "ids": np.empty(0, np.int64)})
-        chunk = _Chunk(table, known)
+        chunk = _Chunk(table, known, buckets)
         chunk.narrow()
         hashes, ids = _least_ids(chunk.run, chunk.ids[chunk.doc])
         return packed(table.column("chunk")[0].as_py(), buckets, {"hashes": hashes, "ids": ids})
@@ -195,7 +205,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def send_strings(table: pa.Table, known: pa.Table) -> pa.Table:
         if not table.num_rows:
             return packed(0, buckets, {"hashes": np.empty(0, np.uint64), "ids": np.empty(0, np.int64)})
-        chunk = _Chunk(table, known)
+        chunk = _Chunk(table, known, buckets)
         chunk.narrow()
         start, doc = chunk.strings()
         hashes, ids = _least_ids(chunk.hash(start, start + SHORTEST), chunk.ids[doc])
@@ -203,7 +213,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def remove(table: pa.Table, known: pa.Table) -> pa.Table:
         if table.num_rows:
-            chunk = _Chunk(table, known)
+            chunk = _Chunk(table, known, buckets)
             chunk.narrow()
             start, doc = chunk.strings()
             again = chunk._is_repeated(chunk.hash(start, start + SHORTEST), chunk.ids[doc], chunk.known["string"])
@@ -223,9 +233,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                          "n_spans": spans.astype(np.int64), "kept": pa.array(kept, pa.binary())})
 
     by_chunk = texts.groupBy("chunk")
-    known = _look_up(by_chunk.applyInArrow(send_anchors, _PACKED), "anchor")
-    known = known.union(_look_up(by_chunk.cogroup(known.groupBy("chunk")).applyInArrow(send_runs, _PACKED), "run"))
-    known = known.union(_look_up(by_chunk.cogroup(known.groupBy("chunk")).applyInArrow(send_strings, _PACKED), "string"))
+    known = _look_up(by_chunk.applyInArrow(send_anchors, _PACKED_ANCHORS), "anchor", buckets)
+    known = known.union(_look_up(by_chunk.cogroup(known.groupBy("chunk")).applyInArrow(send_runs, _PACKED), "run", buckets))
+    known = known.union(_look_up(by_chunk.cogroup(known.groupBy("chunk")).applyInArrow(send_strings, _PACKED), "string", buckets))
     found = by_chunk.cogroup(known.groupBy("chunk")).applyInArrow(
         remove, f"{kinds}, n_bytes long, n_removed long, n_spans long, kept binary")
     results = ("n_bytes", "n_removed", "n_spans", "kept")
