@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``."""
@@ -39,8 +41,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new folder under the shared folder and read it back.
 
     Later reads see the same rows without recomputing ``df``, and the
-    lineage starts again at the written files.
+    lineage starts again at the written files.  The shuffle files of the write
+    are removed once it is done; else they fill the executors' disks until
+    the Spark driver collects its garbage.
     """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
