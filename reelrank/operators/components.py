@@ -5,9 +5,9 @@ in MapReduce and Beyond", 2014): a large star links every neighbour larger
 than a node to the smallest node in its neighbourhood, a small star does the
 same for the smaller neighbours.  The edge table never grows, and it settles
 into one star per component after a logarithmic number of steps, however long
-the chains are.  Every step is two partial aggregations and two equi-joins,
-so a hub with very many neighbours is pre-aggregated before its shuffle and
-its join partition can be split by adaptive execution.  Each step's edges are
+the chains are.  Every step is two partial aggregations and two equi-joins
+on salted nodes, so a hub with very many neighbours is pre-aggregated before
+its shuffle and joined by many tasks.  Each step's edges are
 written to the shared checkpoint folder, which keeps the lineage one step
 deep and lets the job survive lost executors.
 """
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from reelrank.plans.workspace import materialize
 
+SALTS = 64
+
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``(node, component)`` for every node of an edge: the smallest node reachable.
@@ -43,15 +45,27 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         "node", F.coalesce("component", "node").alias("component"))
 
 
+def _with_least(edges: DataFrame) -> DataFrame:
+    """Edges with ``m``, the smallest neighbour of their node ``a``.
+
+    The edges of a node are dealt over ``SALTS`` keys by their other end, so a hub
+    that holds most edges is joined by many tasks.  Its minimum is sent only to
+    the keys that it has edges in, which is never more rows than edges.
+    """
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(SALTS)).cast("int"))
+    least = (salted.groupBy("a", "salt").agg(F.min("b").alias("m"))
+             .groupBy("a").agg(F.min("m").alias("m"), F.collect_list("salt").alias("salts"))
+             .select("a", "m", F.explode("salts").alias("salt")))
+    return salted.join(least, ["a", "salt"]).select("a", "b", "m")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every neighbour larger than the node is linked to the neighbourhood's smallest node."""
     both = edges.union(edges.select(F.col("b"), F.col("a")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return _with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """The node and its smaller neighbours are linked to the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    moved = edges.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
+    moved = F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
+    return _with_least(edges).select(moved.alias("a"), F.col("m").alias("b")).distinct()
