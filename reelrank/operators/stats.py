@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.ordering import rank_order
-from reelrank.functions.timeutil import utc_year
+from reelrank.functions.ratings import quantize_rating
+from reelrank.functions.timeutil import utc_date, utc_year
 from reelrank.operators.catalog import explode_genres
 from reelrank.operators.numbering import top_n_within
 from reelrank.operators.staging import vote_sums
@@ -172,3 +173,51 @@ def top_n_per_genre_bayesian(catalog_with_votes: DataFrame, ratings: DataFrame,
     return ranked.join(blocks, "genre_key").select(
         "block", F.col("rank").cast("int").alias("rank"), "genre", "movie_id", "title", "year",
         "votes", "score")
+
+
+def voter_retention(ratings: DataFrame) -> DataFrame:
+    """Of the voters who started in a year, how many voted in each later year.
+
+    Votes are reduced to the set of years of each voter before they are counted.
+    """
+    voters = (ratings.where(F.col("ts").isNotNull()).groupBy("user_id")
+              .agg(F.collect_set(utc_year("ts")).alias("years")))
+    active = (voters.select(F.array_min("years").alias("cohort"), F.explode("years").alias("year"))
+              .groupBy("cohort", "year").agg(F.count(F.lit(1)).alias("active")))
+    # All of a cohort vote in its first year.  The window runs over one row per cohort and year.
+    size = F.max(F.when(F.col("year") == F.col("cohort"), F.col("active"))).over(Window.partitionBy("cohort"))
+    return active.select("cohort", "year", size.alias("cohort_size"), "active", (F.col("active") / size).alias("share"))
+
+
+def rating_restatements(arrivals: DataFrame) -> DataFrame:
+    """Films and months whose mean changed by votes that arrived after the month's end.
+
+    A vote counts as settled from the month it was cast in, and as published from
+    the month by whose end it had also arrived.  Votes are summed per film and
+    month first; running totals over a film's months then give both means, and a
+    difference lasts until the film's next month with a change.
+    """
+    def month(ts: str) -> Column:
+        return F.year(utc_date(ts)) * 12 + F.month(utc_date(ts)) - 1
+
+    votes = arrivals.where(F.col("rating").isNotNull() & F.col("ts").isNotNull()).select(
+        "movie_id", "rating", month("ts").alias("cast_in"), month("arrived_at").alias("arrived_in"))
+    counted = F.explode(F.array(
+        F.struct(F.col("cast_in").alias("month_no"), F.lit(True).alias("settled")),
+        F.struct(F.when(F.col("arrived_in").isNotNull(), F.greatest("cast_in", "arrived_in")).alias("month_no"), F.lit(False).alias("settled"))))
+    sums = (votes.select("movie_id", "rating", counted.alias("c")).where("c.month_no is not null")
+            .groupBy("movie_id", F.col("c.month_no").alias("month_no"))
+            .agg(F.count_if("c.settled").alias("settled"), F.sum(F.when(F.col("c.settled"), F.col("rating")).otherwise(0.0)).alias("settled_sum"),
+                 F.count_if(~F.col("c.settled")).alias("published"), F.sum(F.when(~F.col("c.settled"), F.col("rating")).otherwise(0.0)).alias("published_sum")))
+    months = Window.partitionBy("movie_id").orderBy("month_no")
+    totals = sums.select("movie_id", "month_no", F.lead("month_no", 1).over(months).alias("next"),
+                         *[F.sum(c).over(months).alias(c) for c in ("settled", "settled_sum", "published", "published_sum")])
+    changed = totals.where("settled != published").withColumn(
+        "month_no", F.explode(F.sequence("month_no", F.coalesce(F.col("next") - 1, "month_no"))))
+
+    def mean(kind: str) -> Column:
+        return F.when(F.col(kind) > 0, quantize_rating(F.col(f"{kind}_sum") / F.col(kind))).alias(f"{kind}_rating")
+
+    return changed.select(
+        "movie_id", F.make_date(F.floor(F.col("month_no") / 12).cast("int"), F.col("month_no") % 12 + 1, F.lit(1)).alias("month"),
+        F.col("published").alias("published_votes"), F.col("settled").alias("settled_votes"), mean("published"), mean("settled"))

@@ -7,7 +7,6 @@ functions of :mod:`reelrank.plans.refresh` directly to choose the target.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +16,11 @@ from reelrank.operators.catalog import build_catalog
 from reelrank.operators.numbering import number_rows
 from reelrank.operators.staging import dedupe_movies, insert_missing
 from reelrank.plans import refresh as rf
-from reelrank.plans.workspace import fresh_dir
+from reelrank.plans.workspace import fresh_dir, materialize
 from reelrank.sources import archives as arc
 from reelrank.sources import csv_lines
 from reelrank.sources.csv_files import read_csv_lines
+from reelrank.sources.csv_records import movie_file_records
 from reelrank.sources.store import (
     read_partitioned_catalog,
     read_report_csv,
@@ -45,25 +45,32 @@ def refresh_catalog(spark: SparkSession, base_dir: str, target: str | None = Non
     return rf.current_catalog(spark, target)
 
 
+def _quarantined(checked: DataFrame, path: str, keys: tuple[str, ...]) -> None:
+    """Write the lines that failed a check, with the first reason."""
+    write_table(checked.where(F.col("reason").isNotNull()).select(*keys, "line", "reason"), path)
+
+
+def _checked_votes(rating_lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Typed votes and failed lines, parsed and written once: good rows carry no text."""
+    checked = csv_lines.checked_rating_lines(rating_lines)
+    failed = F.col("reason").isNotNull()
+    return materialize(checked.select(
+        *[F.when(failed, F.col(k)).alias(k) for k in keys], F.when(failed, F.col("line")).alias("line"), "reason",
+        *csv_lines.vote_columns("movie_id", "rating")), "checked-votes")
+
+
 def _lines_refresh(spark: SparkSession, movie_lines: DataFrame, rating_lines: DataFrame,
-                   keys: tuple[str, ...], target: str) -> DataFrame:
-    """Refresh from movies and ratings CSV lines identified by ``keys`` (file, then line)."""
-    # Checked lines feed both the quarantine and the refresh; keep them
-    # (recomputable from the lines if an executor is lost).
-    movies_checked = csv_lines.checked_movie_lines(movie_lines).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    ratings_checked = csv_lines.checked_rating_lines(rating_lines).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    quarantine = [*keys, "line", "reason"]
-    write_table(movies_checked.where(F.col("reason").isNotNull()).select(*quarantine),
-                f"{target}/quarantine_movie_lines")
-    write_table(ratings_checked.where(F.col("reason").isNotNull()).select(*quarantine),
-                f"{target}/quarantine_rating_lines")
+                   keys: tuple[str, ...], target: str, told: tuple[str, ...] = ()) -> DataFrame:
+    """Refresh from movies and ratings CSV lines identified by ``keys`` (file, then line).
+
+    Quarantine tables also hold the columns ``told``.
+    """
+    movies_checked = materialize(csv_lines.checked_movie_lines(movie_lines), "checked-films")
+    votes_checked = _checked_votes(rating_lines, (*told, *keys))
+    _quarantined(movies_checked, f"{target}/quarantine_movie_lines", (*told, *keys))
+    _quarantined(votes_checked, f"{target}/quarantine_rating_lines", (*told, *keys))
     films = rf.first_delivered(csv_lines.movie_records(movies_checked, keys), list(keys))
-    votes = csv_lines.typed_votes(ratings_checked, keys)
-    rf.refresh(spark, films, votes, target)
-    movies_checked.unpersist()
-    ratings_checked.unpersist()
+    rf.refresh(spark, films, votes_checked.where(F.col("reason").isNull()), target)
     return rf.current_catalog(spark, target)
 
 
@@ -93,10 +100,11 @@ def refresh_from_archives(spark: SparkSession, base_dir: str, target: str | None
     unusable = arc.unusable_archives(archives)
     write_table(unusable, f"{target}/unusable_archives")
     usable = archives.join(unusable.select("archive_id"), "archive_id", "left_anti")
-    lines = arc.unpack_archives(usable)
+    # Archives are opened once; both kinds of lines are read from the written table.
+    lines = materialize(arc.unpack_archives(usable, keep_name=True), "archive-lines")
     keys = ("archive_id", "member", "line_no")
     return _lines_refresh(spark, lines.where(F.col("kind") == "movies").drop("kind"),
-                          lines.where(F.col("kind") == "ratings").drop("kind"), keys, target)
+                          lines.where(F.col("kind") == "ratings").drop("kind"), keys, target, told=("file_name",))
 
 
 def load_staging_tables(spark: SparkSession, base_dir: str, target: str | None = None
@@ -107,6 +115,34 @@ def load_staging_tables(spark: SparkSession, base_dir: str, target: str | None =
                            target)
 
 
+def load_staging_from_lines(spark: SparkSession, movie_lines: DataFrame, rating_lines: DataFrame, target: str) -> DataFrame:
+    """Replace staged films and means from CSV lines; a catalog under ``target`` stays as it is.
+
+    Film records may span lines.  Bad records and lines go to quarantine tables.
+    Returns ``movie_id, title, genres, rating`` of every id staged as a film or with
+    a mean.
+    """
+    keys = ("file_name", "line_no")
+    records = materialize(movie_file_records(movie_lines), "film-records")
+    votes = _checked_votes(rating_lines, keys)
+    _quarantined(records.withColumnRenamed("text", "line"), f"{target}/quarantine_movie_records", keys)
+    _quarantined(votes, f"{target}/quarantine_rating_lines", keys)
+    films = rf.first_delivered(records.where(F.col("reason").isNull()), list(keys))
+    staged, _, means = rf.write_staging(spark, films, votes.where(F.col("reason").isNull()), target)
+    return staged.join(means, "movie_id", "full").select("movie_id", "title", "genres", "rating")
+
+
+def load_staging_from_csv_files(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Standalone loader: staged films and means from delivered CSV lines."""
+    return load_staging_from_lines(spark, read_movie_lines(spark, base_dir), read_rating_lines(spark, base_dir),
+                                   target or fresh_dir(spark, "load_staging_from_csv_files"))
+
+
+def load_staging_from_csv_paths(spark: SparkSession, movies_path: str, ratings_path: str, target: str) -> DataFrame:
+    """Standalone loader: staged films and means from CSV files on disk."""
+    return load_staging_from_lines(spark, read_csv_lines(spark, movies_path), read_csv_lines(spark, ratings_path), target)
+
+
 def rerun_loader_keeps_old_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staging filled from votes cast before 2016, then the loader re-run over everything.
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.operators import merged
 from reelrank.operators import search as srch
 from reelrank.plans.catalog_jobs import catalog_of
 from reelrank.plans.workspace import materialize
@@ -75,3 +76,8 @@ def filter_title_regex(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_genre_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog rows selected by the typed list 'drama|Sci-Fi| Horror|Western|'."""
     return srch.filter_genre_list(catalog_of(spark, base_dir), "drama|Sci-Fi| Horror|Western|")
+
+
+def search_ignoring_accents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every genre's full ranked list, with accents ignored in genres and titles."""
+    return merged.search_ignoring_accents(_stored_catalog(spark, base_dir))

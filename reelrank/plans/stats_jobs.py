@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import catalog as cat
-from reelrank.operators import quality, stats
+from reelrank.operators import merged, quality, stats
 from reelrank.plans.catalog_jobs import catalog_of
-from reelrank.sources.tables import read_movies, read_ratings
+from reelrank.sources.tables import read_movies, read_ratings, read_vote_arrivals
 
 
 def vote_counts_per_movie(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,3 +98,18 @@ def top3_per_genre_bayesian(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three best films per genre by Bayesian average (prior of 10 votes at the overall mean)."""
     movies, ratings = read_movies(spark, base_dir), read_ratings(spark, base_dir)
     return stats.top_n_per_genre_bayesian(cat.catalog_with_votes(movies, ratings), ratings, 3)
+
+
+def voter_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the voters who started in a year, how many voted in each later year."""
+    return stats.voter_retention(read_ratings(spark, base_dir))
+
+
+def rating_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly means that votes still under way at the month's end changed later."""
+    return stats.rating_restatements(read_vote_arrivals(spark, base_dir))
+
+
+def merge_duplicate_films(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog in which films listed under several ids count once."""
+    return merged.merge_duplicate_films(read_movies(spark, base_dir), read_ratings(spark, base_dir))

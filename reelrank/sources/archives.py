@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 # import the package themselves.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LINE_SCHEMA = "archive_id long, member string, kind string, line_no long, line string"
+LINE_SCHEMA = "archive_id long, file_name string, member string, kind string, line_no long, line string"
 STATUS_SCHEMA = ("archive_id long, file_name string, readable boolean, has_movies boolean, "
                  "has_ratings boolean, members int")
 LINES_PER_BATCH = 50_000
@@ -75,7 +75,7 @@ def archive_status(archives: DataFrame) -> DataFrame:
 
 def _line_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for archive_id, content in zip(batch["archive_id"], batch["content"]):
+        for archive_id, file_name, content in zip(batch["archive_id"], batch["file_name"], batch["content"]):
             archive = _open(bytes(content))
             if archive is None:
                 continue
@@ -91,17 +91,18 @@ def _line_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for start in range(0, len(lines), LINES_PER_BATCH):
                     chunk = lines[start:start + LINES_PER_BATCH]
                     yield pd.DataFrame({
-                        "archive_id": archive_id, "member": name, "kind": kind,
+                        "archive_id": archive_id, "file_name": file_name, "member": name, "kind": kind,
                         "line_no": range(start + 1, start + len(chunk) + 1), "line": chunk})
 
 
-def unpack_archives(archives: DataFrame) -> DataFrame:
+def unpack_archives(archives: DataFrame, keep_name: bool = False) -> DataFrame:
     """Every line of the movies and ratings members of archives that open.
 
-    Columns: ``archive_id, member, kind, line_no, line``; a carriage return at
-    a line end stays in the line.
+    Columns: ``archive_id, member, kind, line_no, line``, and with ``keep_name``
+    the archive's ``file_name``; a carriage return at a line end stays in the line.
     """
-    return archives.select("archive_id", "content").mapInPandas(_line_batches, LINE_SCHEMA)
+    lines = archives.select("archive_id", "file_name", "content").mapInPandas(_line_batches, LINE_SCHEMA)
+    return lines if keep_name else lines.drop("file_name")
 
 
 def unreadable_archives(archives: DataFrame) -> DataFrame:

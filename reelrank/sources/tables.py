@@ -46,6 +46,15 @@ ARCHIVES_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+VOTE_ARRIVALS_SCHEMA = T.StructType([
+    T.StructField("arrival_id", T.LongType()),
+    T.StructField("arrived_at", T.TimestampType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("movie_id", T.LongType()),
+    T.StructField("rating", T.DoubleType()),
+    T.StructField("ts", T.TimestampType()),
+])
+
 CATALOG_SCHEMA = T.StructType([
     T.StructField("movie_id", T.LongType()),
     T.StructField("title", T.StringType()),
@@ -62,6 +71,7 @@ SCHEMAS = {
     "rating_lines": LINES_SCHEMA,
     "searches": SEARCHES_SCHEMA,
     "archives": ARCHIVES_SCHEMA,
+    "vote_arrivals": VOTE_ARRIVALS_SCHEMA,
 }
 
 
@@ -96,3 +106,7 @@ def read_searches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "archives")
+
+
+def read_vote_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "vote_arrivals")

@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "reelrank" / "plans" / "sql"
-TABLES = ["movies", "ratings", "movie_lines", "rating_lines", "searches", "archives"]
+TABLES = ["movies", "ratings", "movie_lines", "rating_lines", "searches", "archives", "vote_arrivals"]
 
 
 def sql_text(name: str) -> str:

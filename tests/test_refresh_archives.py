@@ -84,3 +84,12 @@ def test_archives_refresh_matches_plain_reading(spark, sf001, scratch):
     assert len(got) == len(expected)
     for a, b in zip(got, expected):
         assert a[:5] == b[:5] and abs(a[5] - b[5]) < 1e-9
+
+
+def test_quarantined_archive_lines_name_their_file(spark, sf001, scratch):
+    refresh_from_archives(spark, sf001, target=scratch)
+    names = set(pd.read_parquet(os.path.join(sf001, "archives.parquet")).file_name)
+    for kind in ("movie", "rating"):
+        bad = spark.read.parquet(f"{scratch}/quarantine_{kind}_lines")
+        assert bad.columns == ["file_name", "archive_id", "member", "line_no", "line", "reason"]
+        assert {r.file_name for r in bad.collect()} <= names
