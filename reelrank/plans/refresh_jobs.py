@@ -99,8 +99,9 @@ def refresh_from_archives(spark: SparkSession, base_dir: str, target: str | None
     archives = read_archives(spark, base_dir)
     unusable = arc.unusable_archives(archives)
     write_table(unusable, f"{target}/unusable_archives")
+    unusable = spark.read.schema(unusable.schema).parquet(f"{target}/unusable_archives")
     usable = archives.join(unusable.select("archive_id"), "archive_id", "left_anti")
-    # Archives are opened once; both kinds of lines are read from the written table.
+    # Unpacked once; both kinds of lines are read from the written table.
     lines = materialize(arc.unpack_archives(usable, keep_name=True), "archive-lines")
     keys = ("archive_id", "member", "line_no")
     return _lines_refresh(spark, lines.where(F.col("kind") == "movies").drop("kind"),
