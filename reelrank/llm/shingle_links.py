@@ -164,8 +164,8 @@ def _distinct(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     sizes = np.bincount(doc, minlength=n)
     starts = np.minimum(np.cumsum(sizes) - sizes, max(len(shingles) - 1, 0))
     total = [np.where(sizes > 0, np.add.reduceat(h, starts), 0) if len(h) else np.zeros(n, np.uint64) for h in (shingles, mix(shingles))]
-    ids = table.column("id").fill_null(-(2**63)).to_numpy()
-    order = np.lexsort((ids, total[1], total[0], sizes))
+    ids, unnamed = table.column("id").fill_null(0).to_numpy(), table.column("id").is_null().to_numpy()
+    order = np.lexsort((ids, unnamed, total[1], total[0], sizes))  # a row without an id, which has no links, stands for its like only
     new = first_of_group(sizes[order], total[0][order], total[1][order])
     stands = np.empty(n, np.int64)
     stands[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]] if n else []

@@ -108,6 +108,13 @@ def test_similar_documents_match_brute_force(docs, empty, rows):
     assert shingle_links.link_documents(empty).isEmpty()
 
 
+def test_equal_texts_stay_linked_beside_one_without_id(spark):
+    text = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen"
+    df = spark.createDataFrame([(None, text), (5, text), (3, text), (9, text + " seventeen"), (None, text)], "doc_id long, text string")
+    got = [(r.doc_id, r.component_id) for r in shingle_links.link_documents(df).collect()]
+    assert sorted(got, key=str) == [(3, 3), (5, 3), (9, 3), (None, None), (None, None)]
+
+
 def test_regions_find_all_links_of_a_large_group():
     rng = np.random.default_rng(4)
     sets = [np.unique(np.concatenate([np.arange(c * 1000, c * 1000 + 60), rng.integers(10**6, 10**7, rng.integers(0, 25))])).astype(np.uint64)
