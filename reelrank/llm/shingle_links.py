@@ -15,13 +15,17 @@ frequencies are counted over all documents.  Regions that share documents
 form a group, and groups are divided by document pivots as above.
 
 Documents already known to be connected aren't compared again, so a large
-group of near copies costs about one comparison for each.
+group of near copies costs a few comparisons for each.  A group too large for
+one task is connected and divided by pivots in the same way, in passes over it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,6 +100,13 @@ class _Sets:
             self.part[np.isin(self.part, parts)] = parts[0]
         return found
 
+    def connect(self, stars: pa.ChunkedArray) -> None:
+        """Connect documents that are known to be connected by the same one."""
+        known = np.flatnonzero(stars.is_valid().to_numpy())
+        if len(known):
+            _, first, star = np.unique(stars.drop_null().to_numpy(), return_index=True, return_inverse=True)
+            self.part[known] = known[first[star]]
+
     def join(self, core: np.ndarray, guests: np.ndarray) -> None:
         """Connect all similar pairs within ``core`` and between ``core`` and ``guests``."""
         everyone = np.concatenate([core, guests])
@@ -233,32 +244,142 @@ def _spans(keys: np.ndarray):
 def _compare_groups(members: DataFrame, kind: str) -> DataFrame:
     """Edges ``(a, b)`` that connect the similar documents of each group.
 
-    A group too large for one task is cut into blocks, and every two blocks are
-    compared in a task of their own.
+    In a group too large for one task, all documents are first compared with a
+    few pivots.  Those that the pivots connect needn't be compared with each
+    other any more; they stay as guests of the rest, which is divided into the
+    pivots' regions.  This is repeated while it makes the groups smaller.
     """
+    rows = members.select("id", "shingles", F.xxhash64("group").alias("group"), F.lit(True).alias("core"), F.lit(None).cast(kind).alias("star"))
+    edges, before = [], None
+    while True:
+        sizes = _group_sizes(rows)
+        if before is not None:
+            sizes = sizes.join(before, "group", "left")
+        else:
+            sizes = sizes.withColumn("was", F.lit(None).cast("double"))
+        # Pairs left to compare, by size; a group that hardly gets fewer is compared as it is.
+        again = (F.col("total") > GROUP_SHINGLES) & (F.col("lead") > GROUP_SHINGLES / 4) & (F.col("was").isNull() | (F.col("lead") * F.col("total") < 0.7 * F.col("was")))
+        sizes = materialize(sizes.withColumn("again", again), "shingle-group-sizes")
+        edges.append(_compare_tasks(_in_tasks(rows, sizes.where("not again")), kind))
+        large = sizes.where("again")
+        if large.isEmpty():
+            return reduce(DataFrame.union, edges)
+        measured = materialize(_measure(rows, large, kind), "shingle-regions")
+        edges.append(measured.where("star is not null and id != star").select(F.col("id").alias("a"), F.col("star").alias("b")))
+        edges.append(measured.select("id", F.explode("links").alias("b")).where("id != b"))
+        rows, before = _regions(measured, large)
+
+
+def _group_sizes(rows: DataFrame) -> DataFrame:
+    """Shingles of each group's core (``lead``) and of all its documents (``total``); groups without a core are done."""
     size = F.octet_length("shingles") / 8
-    blocks = members.groupBy("group").agg(F.ceil(F.sum(size) * 2 / GROUP_SHINGLES).cast("int").alias("blocks")).where("blocks > 2")
-    total = members.agg(F.sum(size)).first()[0] or 0
-    tasks = int(total // (GROUP_SHINGLES // 4)) + 1
-    count = F.coalesce("blocks", F.lit(1))
-    placed = (members.join(blocks, "group", "left").withColumn("block", F.pmod(F.xxhash64("id"), count).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
-              .select("id", "shingles", "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    placed = placed.withColumn("task", F.pmod(F.xxhash64("group", "low", "high"), F.lit(tasks)))
+    return rows.groupBy("group").agg(F.sum(F.when(F.col("core"), size).otherwise(0)).alias("lead"), F.sum(size).alias("total")).where("lead > 0")
+
+
+def _in_tasks(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Documents dealt out for comparison, each task with ``GROUP_SHINGLES`` or so.
 
+    Small groups share tasks.  A large one is cut into blocks: every block of
+    its core meets every other block in a task that no other pair shares.
+    """
+    half = GROUP_SHINGLES / 2
+    cut = F.col("total") > GROUP_SHINGLES
+    sizes = sizes.select("group", F.when(cut, F.ceil(F.col("lead") / half)).otherwise(1).cast("int").alias("cores"),
+                         F.when(cut, F.ceil((F.col("total") - F.col("lead")) / half)).otherwise(0).cast("int").alias("others"), "total")
+    tasks = int((sizes.where("cores + others = 1").agg(F.sum("total")).first()[0] or 0) // (GROUP_SHINGLES // 4)) + 1
+    spread = F.xxhash64("id", "shingles")
+    block = F.when(F.col("core") | (F.col("others") == 0), F.pmod(spread, F.col("cores"))).otherwise(F.col("cores") + F.pmod(spread, F.greatest("others", F.lit(1))))
+    met = F.when(F.col("core"), F.col("cores") + F.col("others")).otherwise(F.col("cores"))
+    placed = (rows.join(sizes, "group").withColumn("block", block.cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    pair = F.xxhash64("group", "low", "high")
+    return placed.select("id", "shingles", "group", "star", "low", "high", (F.col("core") & (F.col("block") == F.col("low"))).alias("core"),
+                         F.when(F.col("cores") + F.col("others") == 1, F.pmod(pair, F.lit(tasks))).otherwise(pair).alias("task"))
+
+
+def _compare_tasks(placed: DataFrame, kind: str) -> DataFrame:
+    """Edges that connect the similar documents of each task's groups."""
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("group", "ascending"), ("low", "ascending"), ("high", "ascending"), ("id", "ascending")])
-        ids = table.column("id").to_numpy()
+        ids, core = table.column("id").to_numpy(), table.column("core").to_numpy()
         keys = [table.column(c).to_numpy() for c in ("group", "low", "high")]
         starts = np.flatnonzero(first_of_group(*keys))
         a, b = [], []
         for start, end in zip(starts, np.append(starts[1:], len(ids))):
             if end - start > 1:
-                shingles, sizes = unpacked(table.slice(start, end - start), "shingles", np.uint64)
-                sets = _Sets(shingles, sizes)
-                sets.join(np.arange(end - start), np.empty(0, int))
+                part = table.slice(start, end - start)
+                sets = _Sets(*unpacked(part, "shingles", np.uint64))
+                sets.connect(part.column("star"))
+                sets.join(np.flatnonzero(core[start:end]), np.flatnonzero(~core[start:end]))
                 a.append(ids[start:end])
                 b.append(ids[start:end][sets.part])
         return pa.table({"a": np.concatenate(a) if a else np.empty(0, np.int64), "b": np.concatenate(b) if b else np.empty(0, np.int64)})
 
     return placed.groupBy("task").applyInArrow(compare, f"a {kind}, b {kind}").where("a != b")
+
+
+def _measure(rows: DataFrame, large: DataFrame, kind: str) -> DataFrame:
+    """Compare the documents of large groups with some pivots of their group's core, in one pass.
+
+    Adds ``links`` (similar pivots), ``nearest`` (pivot whose region a document
+    belongs to) and ``reach`` (pivots in whose regions it may have similar
+    documents).  Documents connected to most of the pivots leave the core, and
+    ``star`` names the pivot they are connected by.
+    """
+    rows = rows.join(large.select("group", F.ceil(F.col("total") * 4 / GROUP_SHINGLES).cast("int").alias("blocks")), "group")
+    rows = rows.withColumn("draw", F.xxhash64("id", "shingles", "group"))
+    drawn = rows.where("core").groupBy("group", F.pmod("draw", F.lit(PIVOTS)).alias("k")).agg(F.min("draw").alias("draw")).select("group", "draw")
+    pivots = materialize(rows.where("core").join(drawn, ["group", "draw"]), "shingle-pivots")
+    columns = ["group", "id", "shingles", "core", "star"]
+    placed = rows.select(*columns, F.pmod("draw", F.col("blocks")).cast("int").alias("block"), F.lit(False).alias("pivot")).union(
+        pivots.select(*columns, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("pivot")))
+
+    def measure(table: pa.Table) -> pa.Table:
+        # Pivots come first and in the same order in every block, so that all blocks number them alike.
+        table = table.sort_by([("pivot", "descending"), ("id", "ascending"), ("shingles", "ascending")])
+        k = int(np.count_nonzero(table.column("pivot").to_numpy()))
+        sets = _Sets(*unpacked(table, "shingles", np.uint64))
+        everyone = np.arange(table.num_rows)
+        common = np.stack([sets.common(p, everyone) for p in range(k)])
+        a, b = sets.sizes[:k, None], sets.sizes[None, :]
+        near, distance = similar(common, a, b), 1 - common / (a + b - common)
+        part = np.arange(k)  # pivots connected by similar pivots
+        for _ in range(k):
+            part = np.array([part[near[:, p]].min() for p in range(k)])
+        main = np.bincount(part).argmax()
+        ids = table.column("id").to_numpy()
+        docs = everyone[k:]
+        starred = near[part == main].any(axis=0)[docs]
+        known = table.column("star").combine_chunks().take(pa.array(docs))
+        star = pa.array(np.full(len(docs), ids[main]), known.type, mask=~starred)
+        reach = distance <= distance.min(axis=0) + 2 * (1 - PERCENT / 100) + 1e-9
+        return pa.table({
+            "group": table.column("group").take(pa.array(docs)), "id": ids[docs], "shingles": table.column("shingles").take(pa.array(docs)),
+            "core": table.column("core").to_numpy()[docs] & ~starred, "star": pc.coalesce(star, known),
+            "links": pa.array([ids[:k][near[:, d]] for d in docs], pa.list_(known.type)),
+            "nearest": distance.argmin(axis=0)[docs].astype(np.int32),
+            "reach": pa.array([np.flatnonzero(reach[:, d]).astype(np.int32) for d in docs], pa.list_(pa.int32()))})
+
+    return placed.groupBy("group", "block").applyInArrow(
+        measure, f"group long, id {kind}, shingles binary, core boolean, star {kind}, links array<{kind}>, nearest int, reach array<int>")
+
+
+def _regions(measured: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents of each region that has a core, as groups of their own, and the pairs their group had.
+
+    A group whose regions would hold nearly as many pairs as it has itself stays whole.
+    """
+    size = F.octet_length("shingles") / 8
+    lead = F.sum(F.when(F.col("core"), size).otherwise(0))
+    whole = measured.groupBy("group").agg((lead * F.sum(size)).alias("pairs")).where("pairs > 0")
+    spread = measured.select("group", "core", "nearest", "shingles", F.explode("reach").alias("region"))
+    each = spread.groupBy("group", "region").agg(
+        F.sum(F.when(F.col("core") & (F.col("region") == F.col("nearest")), size).otherwise(0)).alias("lead"), F.sum(size).alias("total")).where("lead > 0")
+    divided = each.groupBy("group").agg(F.sum(F.col("lead") * F.col("total")).alias("split"), F.collect_set("region").alias("regions"))
+    plan = materialize(whole.join(divided, "group").join(large.select("group", (F.col("lead") * F.col("total")).alias("was")), "group").select(
+        "group", "was", F.when(F.col("split") <= 0.7 * F.col("pairs"), F.col("regions")).otherwise(F.array(F.lit(-1))).alias("regions")), "shingle-region-plan")
+    visited = F.when(F.col("regions")[0] == -1, F.col("regions")).otherwise(F.array_intersect("reach", "regions"))
+    rows = measured.join(plan, "group").withColumn("region", F.explode(visited))
+    group = F.xxhash64("group", "region")
+    rows = rows.select("id", "shingles", group.alias("group"), (F.col("core") & F.col("region").isin(F.lit(-1), F.col("nearest"))).alias("core"), "star")
+    return rows, plan.select(F.explode("regions").alias("region"), "group", "was").select(group.alias("group"), "was")

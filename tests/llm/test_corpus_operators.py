@@ -128,6 +128,31 @@ def test_regions_find_all_links_of_a_large_group():
                 assert joined.part[i] == joined.part[j]
 
 
+def test_large_groups_are_linked_in_bounded_tasks(spark, monkeypatch):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    made = [base[:k] + [f"v{k}x{i}" for i in range(120 - k)] for k in (120, 106, 90)]
+    texts = []
+    for i in range(500):  # near copies of one text, and some of two others that share a part of it
+        words = list(made[0 if i % 10 else 1 + i % 20 // 10])
+        words[rng.randrange(120)] = f"new{i}"
+        texts.append(words)
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    tasks, compare = [], shingle_links._compare_tasks
+    monkeypatch.setattr(shingle_links, "GROUP_SHINGLES", 6000)
+    monkeypatch.setattr(shingle_links, "_compare_tasks", lambda placed, kind: tasks.extend(
+        placed.groupBy("task").agg(F.sum(F.octet_length("shingles") / 8).alias("n")).collect()) or compare(placed, kind))
+    got = {r.doc_id: r.component_id for r in shingle_links.link_documents(df).collect()}
+    sets = [{tuple(w[i:i + 5]) for i in range(116)} for w in texts]
+    part = list(range(len(sets)))
+    for a, x in enumerate(sets):
+        for b in range(a):
+            if part[a] != part[b] and 100 * len(x & sets[b]) >= 80 * len(x | sets[b]):
+                part = [min(part[a], part[b]) if p in (part[a], part[b]) else p for p in part]
+    assert got == dict(enumerate(part))
+    assert max(t.n for t in tasks) < 2 * 6000 and sum(t.n for t in tasks) < 5 * 116 * len(texts)
+
+
 def test_embeddings_link_as_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(40, 24))
