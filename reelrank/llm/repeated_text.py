@@ -49,6 +49,7 @@ class SuffixFamily:
         self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.report_winners = report_winners
         self.found: list[tuple[np.ndarray, np.ndarray]] = []
+        self.tied: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # more chunks with the id that was the smallest
 
     def add(self, hashes: np.ndarray, ids: np.ndarray, chunks: np.ndarray) -> None:
         """Sort a batch, scan it against every level and keep it as a new level."""
@@ -80,6 +81,19 @@ class SuffixFamily:
             later = sooner = both
         self.found.append((chunks[later], hashes[later]))
         self.found.append((other_chunks[sooner], hashes[sooner]))
+        if not self.report_winners:
+            tied = both & (ids == other_ids) & (ids != NO_ID)
+            self.tied.append((hashes[tied], ids[tied], chunks[tied]))
+
+    def settle(self) -> None:
+        """Note strings for chunks whose document shared the smallest id until a smaller one came."""
+        if not self.tied:
+            return
+        hashes, ids, chunks = (np.concatenate(x) for x in zip(*self.tied))
+        for level, level_ids, _ in self.levels:
+            at = np.minimum(np.searchsorted(level, hashes), len(level) - 1)
+            later = (level[at] == hashes) & (ids > level_ids[at])
+            self.found.append((chunks[later], hashes[later]))
 
 
 def _look_up(sent: DataFrame, kind: str, buckets: int) -> DataFrame:
@@ -97,6 +111,7 @@ def _look_up(sent: DataFrame, kind: str, buckets: int) -> DataFrame:
         for start in range(0, len(hashes), BATCH):
             part = slice(start, start + BATCH)
             family.add(hashes[part], ids[part], chunks[part])
+        family.settle()
         chunks, hashes = (np.concatenate(x) for x in zip(*family.found)) if family.found else (np.empty(0, np.int32), np.empty(0, np.uint64))
         order = np.lexsort((hashes, chunks))
         chunks, hashes = chunks[order], hashes[order]
