@@ -47,7 +47,8 @@ def declared_links(pages: DataFrame, url_col: str = "url", html_col: str = "html
     """``(url, target)`` of each page's canonical link and of its redirect, where it has them."""
     targets = F.array(*[F.nullif(F.regexp_extract(F.coalesce(html_col, F.lit("")), p, 1), F.lit("")) for p in (_CANONICAL, _REFRESH)])
     found = pages.select(F.col(url_col).alias("url"), F.explode(F.array_compact(targets)).alias("to"))
-    to, scheme = F.col("to"), F.regexp_extract("url", _URL, 1)
+    # An ampersand in an attribute is written as a character reference.
+    to, scheme = F.regexp_replace("to", r"(?i)&(?:amp|#0*38|#x0*26);", "&"), F.regexp_extract("url", _URL, 1)
     site = F.concat(scheme, F.lit("://"), F.regexp_extract("url", _URL, 2))
     folder = F.regexp_extract(F.regexp_extract("url", _URL, 3), r"^(.*/)", 1)
     absolute = (F.when(to.contains("://"), to).when(to.startswith("//"), F.concat(scheme, F.lit(":"), to))
