@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.components import connected_components
@@ -118,27 +118,60 @@ def _placed(alike: DataFrame, corners: int) -> DataFrame:
     return materialize(alike.mapInArrow(place, f"{kinds}, cells array<long>"), "embedding-cells")
 
 
-def _compare(placed: DataFrame, total: int, corners: int, at_least: float) -> DataFrame:
-    """``(first, links, to)`` for vectors with links in some cell: how many, and one vector of the same component."""
+def _visits(placed: DataFrame, total: int, corners: int) -> DataFrame:
+    """Vectors dealt out to the tasks that compare them, once for every cell they visit.
+
+    A crowded cell is cut into blocks, and every two blocks meet in a task that no
+    other pair shares.  The home of a vector is the first crowded cell it visits.
+    Vectors with the same home lie next to each other in the later cells, where
+    blocks that hold them only don't meet again.
+    """
     size = F.size("v")
-    crowded = (placed.select(F.explode("cells").alias("cell"), size.alias("length")).groupBy("cell", "length").count()
-               .where(F.col("count") > BLOCK).select("cell", "length", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
-    visits = placed.select("*", size.alias("length"), F.explode("cells").alias("cell")).join(crowded, ["cell", "length"], "left")
-    blocks = F.coalesce("blocks", F.lit(1))
-    visits = (visits.withColumn("block", F.pmod(F.xxhash64("first"), blocks).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    visits = placed.select("*", size.alias("length"), F.explode("cells").alias("cell"))
+    crowded = materialize(visits.groupBy("cell", "length").count().where(F.col("count") > BLOCK), "crowded-cells")
     tasks = max(1, total * (3 + corners) * 2**corners // ROWS_PER_TASK)
-    visits = visits.select(F.pmod(F.xxhash64("cell", "length", "low", "high"), F.lit(tasks)).alias("task"),
-                           "cell", "length", "low", "high", "block", "first", "n", "v", "cells")
+    columns = ["cell", "length", "low", "high", "block", "first", "n", "v", "cells"]
+    alone = visits.join(crowded, ["cell", "length"], "left_anti").select(
+        "*", *[F.lit(0).alias(c) for c in ("low", "high", "block")]).select(F.pmod(F.xxhash64("cell", "length"), F.lit(tasks)).alias("task"), *columns)
+    if crowded.isEmpty():
+        return alone
+
+    key = F.xxhash64("first", "v")
+    inside = visits.select("first", key.alias("key"), "length", "cell").join(crowded, ["cell", "length"])
+    homes = materialize(inside.groupBy("first", "key", "length").agg(F.min("cell").alias("home"), F.collect_list("cell").alias("crowded")), "crowded-homes")
+    before = Window.partitionBy("cell", "length").orderBy("home").rowsBetween(Window.unboundedPreceding, -1)
+    counts = homes.select("length", "home", F.explode("crowded").alias("cell")).groupBy("cell", "length", "home").agg(F.count(F.lit(1)).alias("here"))
+    # Up to 16 blocks are small ones, so that many tasks share the work; more would only add copies.
+    per = F.greatest(F.lit(BLOCK), F.least(F.lit(ROWS_PER_TASK // 2), F.ceil(F.col("count") / 16)))
+    ranges = (counts.withColumn("start", F.coalesce(F.sum("here").over(before), F.lit(0))).join(crowded, ["cell", "length"])
+              .withColumn("per", per).withColumn("blocks", F.ceil(F.col("count") / F.col("per"))))
+    end, later = F.col("start") + F.col("here"), F.col("home") != F.col("cell")
+    ranges = ranges.select("cell", "length", "home", "start", "here", "per", "blocks",
+                           F.when(later, F.ceil(F.col("start") / F.col("per"))).otherwise(0).alias("from"),
+                           F.when(~later, 0).when(end == F.col("count"), F.col("blocks")).otherwise(F.floor(end / F.col("per"))).alias("until"))
+
+    def met(block: Column) -> Column:
+        """Whether a block holds only vectors with this home, which they met in before."""
+        return (block >= F.col("from")) & (block < F.col("until"))
+
+    dealt = (placed.withColumn("length", size).withColumn("key", key).join(homes, ["first", "key", "length"])
+             .withColumn("cell", F.explode("crowded")).join(ranges, ["cell", "length", "home"])
+             .withColumn("block", F.floor((F.col("start") + F.pmod("key", F.col("here"))) / F.col("per")).cast("int")))
+    others = F.filter(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int")), lambda other: ~(met(F.col("block")) & met(other)))
+    dealt = (dealt.withColumn("other", F.explode(others))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    return alone.union(dealt.select(F.xxhash64("cell", "length", "low", "high").alias("task"), *columns))
 
+
+def _compare(placed: DataFrame, total: int, corners: int, at_least: float) -> DataFrame:
+    """``(first, links, to)`` for vectors with links in some cell: how many, and one vector of the same component."""
     def compare(table: pa.Table) -> pa.Table:
         get = {c: table.column(c).to_numpy() for c in ("cell", "length", "low", "high", "block", "first", "n")}
-        order = np.lexsort((get["high"], get["low"], get["length"], get["cell"]))
+        order = np.lexsort((get["first"], get["high"], get["low"], get["length"], get["cell"]))
         get = {c: x[order] for c, x in get.items()}
         starts = np.flatnonzero(np.concatenate([[True], np.any([get[c][1:] != get[c][:-1] for c in ("cell", "length", "low", "high")], axis=0)]))
         values, cells = (table.column(c).combine_chunks() for c in ("v", "cells"))
-        v_at, v_all = values.offsets.to_numpy(), values.values.to_numpy(zero_copy_only=False).astype(float)
+        v_at, v_all = values.offsets.to_numpy(), values.values.to_numpy(zero_copy_only=False)
         per = len(cells.values) // max(len(cells), 1)
         cells = cells.values.to_numpy().reshape(-1, per)[order]
         out = []
@@ -146,26 +179,34 @@ def _compare(placed: DataFrame, total: int, corners: int, at_least: float) -> Da
             if b - a < 2:
                 continue
             length = int(get["length"][a])
-            x = v_all[v_at[order[a:b]][:, None] + np.arange(length)]
+            x = v_all[v_at[order[a:b]][:, None] + np.arange(length)].astype(float)
             x /= np.abs(x).max(axis=1, keepdims=True)
             x /= np.linalg.norm(x, axis=1, keepdims=True)
-            i, j = np.nonzero(np.triu(x @ x.T >= at_least, 1))
-            if get["low"][a] != get["high"][a]:  # two blocks: pairs inside one are compared elsewhere
-                across = get["block"][a + i] != get["block"][a + j]
-                i, j = i[across], j[across]
-            own = np.concatenate([_first_meeting(cells[a + i[s:s + 20_000]], cells[a + j[s:s + 20_000]], corners) == get["cell"][a]
-                                  for s in range(0, len(i), 20_000)]) if len(i) else np.zeros(0, bool)
-            i, j = i[own], j[own]
-            if len(i):
-                first, n = get["first"][a:b], get["n"][a:b]
-                links = np.bincount(i, n[j], b - a) + np.bincount(j, n[i], b - a)
-                linked = np.flatnonzero(links)
-                out.append((first[linked], links[linked].astype(np.int64), _least_reachable(first, i, j)[linked]))
+            first, n, places = get["first"][a:b], get["n"][a:b], np.arange(b - a)
+            links, forest = np.zeros(b - a), []
+            for s, t in itertools.combinations_with_replacement(range(0, b - a, 2 * BLOCK), 2):
+                i, j = np.nonzero(x[s:s + 2 * BLOCK] @ x[t:t + 2 * BLOCK].T >= at_least)
+                i, j = i + s, j + t
+                wanted = i < j
+                if get["low"][a] != get["high"][a]:  # two blocks: pairs inside one are compared elsewhere
+                    wanted &= get["block"][a + i] != get["block"][a + j]
+                i, j = i[wanted], j[wanted]
+                if len(i):
+                    own = np.concatenate([_first_meeting(cells[a + i[k:k + 20_000]], cells[a + j[k:k + 20_000]], corners) == get["cell"][a]
+                                          for k in range(0, len(i), 20_000)])
+                    i, j = i[own], j[own]
+                    links += np.bincount(i, n[j], b - a) + np.bincount(j, n[i], b - a)
+                    least = _least_reachable(places, i, j)
+                    forest.append(np.stack([places, least])[:, least != places])
+            linked = np.flatnonzero(links)
+            if len(linked):
+                # Rows are in order of their ids, so the first place has the smallest one.
+                out.append((first[linked], links[linked].astype(np.int64), first[_least_reachable(places, *np.concatenate(forest, axis=1))[linked]]))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.empty(0, np.int64)] * 3
         return pa.table({"first": columns[0], "links": columns[1], "to": columns[2]})
 
     kind = placed.schema["first"].dataType.simpleString()
-    return visits.groupBy("task").applyInArrow(compare, f"first {kind}, links long, to {kind}")
+    return _visits(placed, total, corners).groupBy("task").applyInArrow(compare, f"first {kind}, links long, to {kind}")
 
 
 def _first_meeting(a: np.ndarray, b: np.ndarray, corners: int) -> np.ndarray:
