@@ -5,9 +5,9 @@ units is a k-mer whose inner substrings are its three pairs of neighbouring
 units.  A k-mer is chosen when the pair with the smallest hash lies at its
 start or end (Edgar, 2021).  The choice looks at nothing outside the k-mer, so
 an edit changes the chosen anchors around it only, and equal passages have
-equal anchors wherever they stand.  A fingerprint is the sketch of a text's
-anchors with the smallest hashes, from which the overlap of two texts can be
-estimated.
+equal anchors wherever they stand.  A fingerprint is the short hashes of all of
+a text's anchors in order of position, from which the overlap of two texts is
+counted.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from reelrank.operators.numbering import number_rows
 
 UNIT = r"[^\x20\x09-\x0D]{1,8}"
-SKETCH = 64
 
 
 def _let(value: Column, body) -> Column:
@@ -35,29 +34,28 @@ def anchors(text: Column) -> Column:
     def choose(pairs: Column) -> Column:
         def anchor(first: Column, i: Column) -> Column:
             last = F.get(pairs, i + 2)
-            return F.when(F.least(first, last) <= F.get(pairs, i + 1), F.struct(F.xxhash64(first, last).alias("hash"), i.alias("position")))
+            return F.when(F.least(first, last) <= F.get(pairs, i + 1), F.struct(F.hash(first, last).alias("hash"), i.alias("position")))
         return F.filter(F.transform(pairs, anchor), lambda x: x.isNotNull())
 
     def of(units: Column) -> Column:
         hashes = F.transform(units, lambda u: F.xxhash64(u))
         pairs = _let(hashes, lambda h: F.zip_with(F.slice(h, 1, F.greatest(F.size(h) - 1, F.lit(0))), F.slice(h, 2, F.size(h)), lambda a, b: F.xxhash64(a, b)))
-        whole = F.array(F.struct(F.xxhash64(units).alias("hash"), F.lit(0).alias("position")))
+        whole = F.array(F.struct(F.hash(units).alias("hash"), F.lit(0).alias("position")))
         chosen = _let(pairs, choose)
         return F.when(F.size(units) == 0, F.slice(whole, 1, 0)).otherwise(_let(chosen, lambda c: F.when(F.size(c) > 0, c).otherwise(whole)))
 
     return _let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(UNIT), F.lit(0)), of)
 
 
-def sketch(text: Column) -> Column:
-    """The smallest anchor hashes of a text, sorted."""
-    return F.slice(F.array_sort(F.array_distinct(F.transform(anchors(text), lambda a: a["hash"]))), 1, SKETCH)
+def fingerprint(text: Column) -> Column:
+    """The 32-bit hashes of all anchors of a text, in order of position."""
+    return F.transform(anchors(text), lambda a: a["hash"])
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of anchors that two sketched texts have in common (0 to 1); 1 for two empty ones."""
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
-    both = F.size(F.array_intersect(F.array_intersect(a, b), union))
-    return _let(union, lambda u: F.when(F.size(u) == 0, F.lit(1.0)).otherwise(both / F.size(u)))
+    """Share of distinct anchors that two fingerprints have in common (0 to 1); 1 for two empty ones."""
+    both = F.size(F.array_intersect(a, b))
+    return _let(F.size(F.array_union(a, b)), lambda n: F.when(n == 0, F.lit(1.0)).otherwise(both / n))
 
 
 def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -81,14 +79,14 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     before = order.select(F.col("id").alias("for_id"), "wanted", (F.col("place") % max(total, 1) + 1).alias("place"))
     asked = before.join(order.select("id", "place"), "place").select("for_id", "wanted", F.col("id").alias("from_id"))
     starts = (rows.join(asked, rows["id"].eqNullSafe(F.col("from_id")))
-              .select("for_id", F.substring("text", F.lit(1), F.col("wanted").cast("int")).alias("start"), sketch(F.col("text")).alias("next"))
+              .select("for_id", F.substring("text", F.lit(1), F.col("wanted").cast("int")).alias("start"), fingerprint(F.col("text")).alias("next"))
               .groupBy("for_id").agg(F.min(F.struct("start", "next")).alias("n")))
     n, kept = F.char_length("text"), F.col("n_chars") - (F.col("n_chars") / 3).cast("long")
     third = (F.col("n_chars") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), kept.cast("int")), F.substring(F.col("n.start"), F.lit(1), third))
     both = (rows.join(starts, rows["id"].eqNullSafe(F.col("for_id"))).withColumn("n_chars", n.cast("long"))
             .select("id", "n_chars", F.col("n.next").alias("next"), F.sha2(edited, 256).alias("edited_sha256"),
-                    sketch(F.col("text")).alias("own"), sketch(edited).alias("edited")))
+                    fingerprint(F.col("text")).alias("own"), fingerprint(edited).alias("edited")))
     return both.select(F.col("id").alias(id_col), "n_chars", "edited_sha256", F.array_join("own", " ").alias("fingerprint"),
                        F.array_join("edited", " ").alias("edited_fingerprint"),
                        likeness(F.col("own"), F.col("edited")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"))
