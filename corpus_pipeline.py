@@ -25,9 +25,19 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class, and rows without an id."""
-    classes = shingle_links.link_documents(docs)
-    return docs.join(classes.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate class: the one with the smallest id, or any if none has an id.
+
+    Rows are told apart by a number of their own, as ids may be missing or repeated.
+    A row without words is like those with the same id and text only.
+    """
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    classes = shingle_links.link_documents(rows, id_col="__row")
+    found = rows.select("__row", "doc_id", F.xxhash64("text").alias("__text")).join(classes, "__row")
+    # Rows without words link with nothing; those delivered twice have the same id and text.
+    blank = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "__text"))
+    kept = (found.groupBy(F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component"), blank.alias("blank"))
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")).alias("first")).select("first.__row"))
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
