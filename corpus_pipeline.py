@@ -46,9 +46,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
     Documents of which nothing is left stay as empty texts.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    cleaned = repeated_text.remove_repeats(docs, keep=others)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cleaned = cleaned.select("doc_id", *others, text.alias("text"))
+    cleaned = repeated_text.remove_repeats(docs, keep=others, whole_characters=True)
+    cleaned = cleaned.select("doc_id", *others, F.col("kept").cast("string").alias("text"))
     if "n_chars" in others:
         cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)

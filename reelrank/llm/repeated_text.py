@@ -192,14 +192,16 @@ def _least_ids(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndar
     return hashes[order][first], ids[order][first]
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = (),
+                   whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a 50-byte string that also starts in a document with a smaller id.
 
     Returns the id, the columns named in ``keep``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (removed stretches) and ``kept``, the remaining bytes joined.  Strings never cross documents and are
     judged on the given texts.  A null text counts as empty, texts under 50 bytes
     are kept.  A null id counts as the smallest; rows with the same id never
-    remove anything from each other.
+    remove anything from each other.  With ``whole_characters``, a character of
+    which some bytes are removed goes as a whole.
     """
     texts, buckets = in_chunks(docs, id_col, text_col, keep)
     names = ["id", *(f"keep_{i}" for i in range(len(keep)))]
@@ -237,6 +239,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             depth = np.bincount(begins, minlength=len(chunk.data) + 1) - np.bincount(ends, minlength=len(chunk.data) + 1)
             gone = np.cumsum(depth)[:-1] > 0
             bounds, data = chunk.bounds, chunk.data
+            if whole_characters and gone.any():
+                begins_character = (data & 0xC0) != 0x80
+                begins_character[bounds[:-1][np.diff(bounds) > 0]] = True
+                character = np.cumsum(begins_character) - 1
+                gone = (np.bincount(character, gone) > 0)[character]
         else:
             bounds, data, gone = np.zeros(1, np.int64), np.zeros(0, np.uint8), np.zeros(0, bool)
         opens = gone & ~np.concatenate([[False], gone[:-1]])[:len(gone)]

@@ -12,3 +12,11 @@ def test_one_row_of_each_class_stays(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, df, "").collect()]
     assert sorted(got, key=str) == sorted([(7, text), (None, other), (4, third), (4, "something else"), (11, ""), (12, ""), (13, None)], key=str)
+
+
+def test_only_characters_cut_in_half_go_with_a_repeat(spark):
+    # Made-up text with replacement characters of its own; the passage ends inside a character: é and è share their first byte.
+    passage = "a passage that two documents have in common, to the letter, up to caf"
+    rows = [(1, f"\ufffd {passage}é"), (2, f"x\ufffdy {passage}è z\ufffd")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, df, "").collect()} == {1: rows[0][1], 2: "x\ufffdy z\ufffd"}
