@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import bpe, embedding_links, extraction, fingerprints, mixing, repeated_text, sharding, shingle_links, toxicity, url_rules
+from reelrank.llm import (bpe, embedding_links, extraction, fingerprints, importance, lexical_search, mixing, quality, repeated_text,
+                          sharding, shingle_links, toxicity, url_rules)
 from reelrank.llm.labelled_pages import training_pages
 
 SHARDS = 24
@@ -94,3 +95,28 @@ def remove_corpus_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def link_corpus_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classes of near-duplicate documents, exact for 80 % of common five-word shingles."""
     return shingle_links.link_documents(_table(spark, base_dir, "documents"))
+
+
+GOOD_FROM = 0.3
+
+
+def kept_from_quality_training() -> Column:
+    """Whether a document is kept from training the quality model: a fifth of all ids."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
+
+
+def score_corpus_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score the quality of all documents with a network that saw no held-out label."""
+    docs, away = _table(spark, base_dir, "documents"), kept_from_quality_training()
+    model = quality.fit_quality(docs, _table(spark, base_dir, "labels").where(~away))
+    return quality.score_quality(docs, model).select("doc_id", away.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def search_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return lexical_search.search_items(_table(spark, base_dir, "benchmark"), _table(spark, base_dir, "documents"))
+
+
+def draw_like_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, favouring those whose words are frequent in the benchmark."""
+    return importance.resample(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
