@@ -2,11 +2,13 @@
 
     python -m reelrank refresh --movies movies.csv --ratings ratings.csv --target DIR
     python -m reelrank load --movies movies.csv --ratings ratings.csv --target DIR
+    python -m reelrank merge [--movies new.csv] [--ratings new.csv] --target DIR
     python -m reelrank search --target DIR [-N 3] [--regex war] [--year-from 1990]
                               [--year-to 2010] [--genres "Drama|Children"] [--out PATH]
 
-``load`` fills staging without touching the catalog.  ``search`` prints the report (header first) or, with ``--out``, writes it as
-text files under PATH.  Printing streams the report one partition at a time.
+``load`` fills staging without touching the catalog.  ``merge`` adds new files to a
+refreshed catalog without rebuilding it.  ``search`` prints the report (header first)
+or, with ``--out``, writes it as text files under PATH.  Printing streams the report one partition at a time.
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--movies", required=True, help="movies CSV file, folder or glob")
         command.add_argument("--ratings", required=True, help="ratings CSV file, folder or glob")
         command.add_argument("--target", required=True, help="folder for staging and the catalog")
+    merge = sub.add_parser("merge", help="add newly delivered CSV files to a refreshed catalog")
+    merge.add_argument("--movies", default=None, help="CSV file, folder or glob of new films")
+    merge.add_argument("--ratings", default=None, help="CSV file, folder or glob of new votes")
+    merge.add_argument("--target", required=True, help="folder of a refreshed catalog")
     search = sub.add_parser("search", help="best N films per genre of the stored catalog")
     search.add_argument("--target", required=True, help="folder of a refreshed catalog")
     search.add_argument("-N", type=int, default=None, help="rows per genre (all if omitted)")
@@ -42,13 +48,16 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName("reelrank").getOrCreate()
     from reelrank.operators.search import report_lines, search
     from reelrank.plans.refresh import current_catalog
-    from reelrank.plans.refresh_jobs import load_staging_from_csv_paths, refresh_from_csv_paths
+    from reelrank.plans.refresh_jobs import load_staging_from_csv_paths, merge_from_csv_paths, refresh_from_csv_paths
     from reelrank.sources.store import write_report_text
 
     if args.command == "refresh":
         catalog = refresh_from_csv_paths(spark, args.movies, args.ratings, args.target)
         print(f"catalog rows: {catalog.count()}")
         return 0
+    if args.command == "merge":
+        print(f"catalog rows: {merge_from_csv_paths(spark, args.movies, args.ratings, args.target).count()}")
+        return 0
     if args.command == "load":
         staged = load_staging_from_csv_paths(spark, args.movies, args.ratings, args.target)
         print(f"staged films and means: {staged.count()}")

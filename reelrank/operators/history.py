@@ -96,9 +96,20 @@ def upsert_votes(films: DataFrame, stored_sums: DataFrame, stored_catalog: DataF
     five-decimal mean is unchanged are kept as stored; films whose mean
     changed, or which gained their first vote, get freshly built rows.
     """
-    merged = merge_vote_sums(stored_sums.select("movie_id", "votes", "rating_sum"),
-                             vote_sums(batch))
+    return upsert_sums(films, stored_sums, stored_catalog, vote_sums(batch))
+
+
+def upsert_sums(films: DataFrame, stored_sums: DataFrame, stored_catalog: DataFrame, batch_sums: DataFrame,
+                added: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """:func:`upsert_votes` for a batch already summed per film.
+
+    ``added`` holds the ids of film records that are new in ``films``: they get rows even
+    if all their votes came before.
+    """
+    merged = merge_vote_sums(stored_sums.select("movie_id", "votes", "rating_sum"), batch_sums)
     old_means = means_from_sums(stored_sums).select("movie_id", F.col("rating").alias("old"))
+    if added is not None:
+        old_means = old_means.join(added.select("movie_id"), "movie_id", "left_anti")
     new_means = means_from_sums(merged)
     changed = (new_means.join(old_means, "movie_id", "left")
                .where(F.col("old").isNull() | (F.col("old") != F.col("rating")))

@@ -6,20 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import history
-from reelrank.operators.catalog import catalog_from
-from reelrank.operators.staging import dedupe_movies, means_from_sums, vote_sums
+from reelrank.operators.staging import dedupe_movies, vote_sums
+from reelrank.plans import live_catalog
 from reelrank.plans.workspace import fresh_dir
-from reelrank.sources.store import (
-    STAGED_FILMS_SCHEMA,
-    read_partitioned_catalog,
-    read_table,
-    write_partitioned_catalog,
-    write_table,
-)
 from reelrank.sources.tables import read_movies, read_ratings
 
-SUMS_SCHEMA = "movie_id long, votes long, rating_sum double"
-
 
 def top3_per_genre_as_of_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each genre's top three at the end of every year 1996-2026, from votes cast by then."""
@@ -37,19 +28,12 @@ def catalog_incremental_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store a catalog of votes cast before 2020, then merge every later vote into it.
 
     The stored per-film sums and counts absorb the new batch; only films whose
-    mean changed get new catalog rows.  Returns the stored catalog after the merge.
+    mean changed get new catalog rows, and only film buckets that the batch names
+    are written.  Returns the stored catalog after the merge.
     """
     movies, ratings = read_movies(spark, base_dir), read_ratings(spark, base_dir)
     old = history.cast_before(F.col("ts"), 2020)
-    root = fresh_dir(spark, "catalog_upsert")
-    write_table(dedupe_movies(movies).select("movie_id", "title", "genres"), f"{root}/films")
-    films = read_table(spark, f"{root}/films", STAGED_FILMS_SCHEMA)
-    write_table(vote_sums(ratings.where(old)), f"{root}/sums/base")
-    base_sums = spark.read.schema(SUMS_SCHEMA).parquet(f"{root}/sums/base")
-    write_partitioned_catalog(catalog_from(films, means_from_sums(base_sums)),
-                              f"{root}/catalog/base")
-    stored = read_partitioned_catalog(spark, f"{root}/catalog/base")
-    sums, catalog = history.upsert_votes(films, base_sums, stored, ratings.where(~old))
-    write_table(sums, f"{root}/sums/merged")
-    write_partitioned_catalog(catalog, f"{root}/catalog/merged")
-    return read_partitioned_catalog(spark, f"{root}/catalog/merged")
+    store = live_catalog.live_tables(spark, fresh_dir(spark, "catalog_upsert"))
+    live_catalog.fill(store, dedupe_movies(movies), vote_sums(ratings.where(old)))
+    live_catalog.merge_delivery(store, votes=ratings.where(~old))
+    return store.read("catalog")

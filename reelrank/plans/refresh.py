@@ -14,6 +14,7 @@ Layout under a refresh ``target`` folder::
     staged_means/     movie_id, rating                 (replaced each run)
     refresh_report/   skipped_null_votes, ...          (replaced each run)
     catalog/          versions/<id>/genre_key=.../     + commits/ (see CatalogStore)
+    merged/           <catalog version>/               deliveries merged since (see FilmBuckets)
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 from reelrank.functions.ratings import quantize_rating
 from reelrank.operators.catalog import catalog_from
 from reelrank.operators.staging import dedupe_movies
+from reelrank.plans.live_catalog import fill, live_tables, merge_delivery
+from reelrank.sources.buckets import FilmBuckets
 from reelrank.sources.store import (
     STAGED_FILMS_SCHEMA,
     STAGED_MEANS_SCHEMA,
@@ -90,9 +93,28 @@ def refresh(spark: SparkSession, films: DataFrame, votes: DataFrame, target: str
     return RefreshResult(target, version, int(skipped))
 
 
+def _merged(spark: SparkSession, target: str) -> FilmBuckets:
+    """Deliveries merged since the last full refresh, which belong to its catalog version."""
+    return live_tables(spark, f"{target}/merged/{CatalogStore(spark, f'{target}/catalog').current_version()}")
+
+
 def current_catalog(spark: SparkSession, target: str) -> DataFrame:
-    """The committed catalog of a refresh target."""
-    return CatalogStore(spark, f"{target}/catalog").read()
+    """The committed catalog of a refresh target, with the deliveries merged since."""
+    merged = _merged(spark, target)
+    return merged.read("catalog") if merged.versions() else CatalogStore(spark, f"{target}/catalog").read()
+
+
+def merge(spark: SparkSession, target: str, films: DataFrame | None = None, votes: DataFrame | None = None) -> DataFrame:
+    """Merge new films (``movie_id, title, genres``), votes, or both into a refreshed target; returns its catalog.
+
+    The first merge after a refresh copies staging into film buckets.  Later ones
+    read and write only the buckets of the films that the delivery names.
+    """
+    store = _merged(spark, target)
+    if not store.versions():
+        fill(store, read_table(spark, f"{target}/staged_films", STAGED_FILMS_SCHEMA), read_table(spark, f"{target}/staged_sums", VOTE_SUMS_SCHEMA))
+    merge_delivery(store, films, votes)
+    return store.read("catalog")
 
 
 def load_staging(spark: SparkSession, movies: DataFrame, ratings: DataFrame, target: str

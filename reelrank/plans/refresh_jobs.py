@@ -7,6 +7,8 @@ functions of :mod:`reelrank.plans.refresh` directly to choose the target.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from reelrank.sources.store import (
     write_table,
 )
 from reelrank.sources.tables import (
+    LINES_SCHEMA,
     read_archives,
     read_movie_lines,
     read_movies,
@@ -82,14 +85,37 @@ def refresh_from_csv_files(spark: SparkSession, base_dir: str, target: str | Non
                           read_rating_lines(spark, base_dir), ("file_name", "line_no"), target)
 
 
+def _films_and_votes(movie_lines: DataFrame, rating_lines: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """First-delivered films and votes of CSV lines; film records may span lines, and bad ones go to quarantine tables."""
+    keys = ("file_name", "line_no")
+    records = materialize(movie_file_records(movie_lines), "film-records")
+    votes = _checked_votes(rating_lines, keys)
+    _quarantined(records.withColumnRenamed("text", "line"), f"{target}/quarantine_movie_records", keys)
+    _quarantined(votes, f"{target}/quarantine_rating_lines", keys)
+    return rf.first_delivered(records.where(F.col("reason").isNull()), list(keys)), votes.where(F.col("reason").isNull())
+
+
 def refresh_from_csv_paths(spark: SparkSession, movies_path: str, ratings_path: str,
                            target: str) -> DataFrame:
     """Full refresh from movies and ratings CSV files on disk; returns the stored catalog.
 
     Files are read in path order, which is the delivery order of their records.
+    Titles may hold line breaks.
+    """
+    films, votes = _films_and_votes(read_csv_lines(spark, movies_path), read_csv_lines(spark, ratings_path), target)
+    rf.refresh(spark, films, votes, target)
+    return rf.current_catalog(spark, target)
+
+
+def merge_from_csv_paths(spark: SparkSession, movies_path: str | None, ratings_path: str | None, target: str) -> DataFrame:
+    """Merge newly delivered CSV files into a refreshed target; returns the catalog.
+
+    Each merge has quarantine tables of its own in a new folder ``quarantine/<id>``.
     """
-    return _lines_refresh(spark, read_csv_lines(spark, movies_path),
-                          read_csv_lines(spark, ratings_path), ("file_name", "line_no"), target)
+    none = spark.createDataFrame([], LINES_SCHEMA)
+    lines = [read_csv_lines(spark, p) if p else none for p in (movies_path, ratings_path)]
+    films, votes = _films_and_votes(*lines, f"{target}/quarantine/{uuid.uuid4().hex}")
+    return rf.merge(spark, target, films if movies_path else None, votes if ratings_path else None)
 
 
 def refresh_from_archives(spark: SparkSession, base_dir: str, target: str | None = None
@@ -123,13 +149,8 @@ def load_staging_from_lines(spark: SparkSession, movie_lines: DataFrame, rating_
     Returns ``movie_id, title, genres, rating`` of every id staged as a film or with
     a mean.
     """
-    keys = ("file_name", "line_no")
-    records = materialize(movie_file_records(movie_lines), "film-records")
-    votes = _checked_votes(rating_lines, keys)
-    _quarantined(records.withColumnRenamed("text", "line"), f"{target}/quarantine_movie_records", keys)
-    _quarantined(votes, f"{target}/quarantine_rating_lines", keys)
-    films = rf.first_delivered(records.where(F.col("reason").isNull()), list(keys))
-    staged, _, means = rf.write_staging(spark, films, votes.where(F.col("reason").isNull()), target)
+    films, votes = _films_and_votes(movie_lines, rating_lines, target)
+    staged, _, means = rf.write_staging(spark, films, votes, target)
     return staged.join(means, "movie_id", "full").select("movie_id", "title", "genres", "rating")
 
 

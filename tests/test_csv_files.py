@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 import os
+import random
 
 from fixture_data import EXPECTED_REPORT, MOVIES, VOTES
 from reelrank.operators import search as srch
 from reelrank.plans.refresh_jobs import refresh_from_csv_paths
+from reelrank.sources import csv_records
 from reelrank.sources.csv_files import read_csv_lines
 
 
@@ -46,3 +49,37 @@ def test_refresh_from_files_twice(spark, scratch):
     assert report == EXPECTED_REPORT
     second = refresh_from_csv_paths(spark, movies, ratings, target)
     assert sorted(second.collect()) == sorted(first.collect())
+
+
+def test_one_large_file_is_read_and_parsed_by_several_tasks(spark, scratch, monkeypatch):
+    rng = random.Random(4)
+    # Made-up films; some titles hold line breaks, quotes, commas or nothing but those.
+    titles = ["".join(rng.choices(["a", "é", '"', ",", "\n", " ", "word "], k=rng.randint(0, 12))) for _ in range(3000)]
+    path = os.path.join(scratch, "movies.csv")
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        out = csv.writer(f, lineterminator="\n")
+        out.writerow(["movieId", "title", "genres"])
+        out.writerows([i, t, "War"] for i, t in enumerate(titles))
+    with open(path, encoding="utf-8", newline="") as f:
+        want = f.read().split("\n")[:-1]
+    monkeypatch.setattr(csv_records, "BLOCK_LINES", 700)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        assert spark.read.text(path, lineSep="\n").rdd.getNumPartitions() > 5
+        lines = read_csv_lines(spark, path)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()] == list(enumerate(want, 1))
+    records = csv_records.movie_file_records(lines)
+    assert {r.movie_id: (r.title, r.reason) for r in records.collect()} == {i: (t, None) for i, t in enumerate(titles)}
+
+
+def test_titles_across_lines_reach_the_catalog(spark, scratch):
+    movies, ratings = _write(scratch)
+    with open(movies, "a", encoding="utf-8", newline="") as f:
+        f.write('9001,"Two\nLines (2000)",War\n')
+    with open(ratings, "a", encoding="utf-8", newline="") as f:
+        f.write("1,9001,4,1\n")
+    catalog = refresh_from_csv_paths(spark, movies, ratings, os.path.join(scratch, "target"))
+    assert [r.title for r in catalog.where("movie_id = 9001").collect()] == ["Two\nLines"]
