@@ -1,6 +1,8 @@
 """Document fingerprints from closed syncmers.
 
-A text is cut into units: its words, long ones in pieces.  Every run of four
+A text is cut into units by what stands there alone: words up to 16 characters,
+single characters of scripts without spaces, and longer runs in pieces that end
+with a vowel, digit or mark.  Every run of four
 units is a k-mer whose inner substrings are its three pairs of neighbouring
 units.  A k-mer is chosen when the pair with the smallest hash lies at its
 start or end (Edgar, 2021).  The choice looks at nothing outside the k-mer, so
@@ -17,7 +19,12 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.numbering import number_rows
 
-UNIT = r"[^\x20\x09-\x0D]{1,8}"
+# Scripts written without spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_IN_WORD = rf"[^\x20\x09-\x0D{UNSPACED}]"
+_PIECE_END = r"[aeiouAEIOU0-9\p{Punct}]"
+_IN_PIECE = rf"[^\x20\x09-\x0D{UNSPACED}aeiouAEIOU0-9\p{{Punct}}]"
+UNIT = rf"[{UNSPACED}]|(?<!{_IN_WORD}){_IN_WORD}{{1,16}}+(?!{_IN_WORD})|{_IN_PIECE}*+{_PIECE_END}|{_IN_PIECE}++"
 
 
 def _let(value: Column, body) -> Column:
@@ -34,7 +41,7 @@ def anchors(text: Column) -> Column:
     def choose(pairs: Column) -> Column:
         def anchor(first: Column, i: Column) -> Column:
             last = F.get(pairs, i + 2)
-            return F.when(F.least(first, last) <= F.get(pairs, i + 1), F.struct(F.hash(first, last).alias("hash"), i.alias("position")))
+            return F.when(last.isNotNull() & (F.least(first, last) <= F.get(pairs, i + 1)), F.struct(F.hash(first, last).alias("hash"), i.alias("position")))
         return F.filter(F.transform(pairs, anchor), lambda x: x.isNotNull())
 
     def of(units: Column) -> Column:
@@ -71,20 +78,24 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     row is kept, and for its neighbour the smallest text start stands for the id.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
+    # A key without nulls: both joins and the grouping between them then share one way of dealing out rows.
+    key = F.coalesce(F.concat(F.lit("id "), F.col("id").cast("string")), F.lit("")).alias("key")
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     ids = rows.groupBy("id").agg((F.max(F.char_length("text")) / 3).cast("long").alias("wanted"))
-    order = number_rows(ids, [F.col("id").desc_nulls_last()], "place")
+    order = number_rows(ids, [F.col("id").desc_nulls_last()], "place").select(key, "wanted", "place")
     total = order.count()
     # Each id with the id before it, which wants the start of its text.
-    before = order.select(F.col("id").alias("for_id"), "wanted", (F.col("place") % max(total, 1) + 1).alias("place"))
-    asked = before.join(order.select("id", "place"), "place").select("for_id", "wanted", F.col("id").alias("from_id"))
-    starts = (rows.join(asked, rows["id"].eqNullSafe(F.col("from_id")))
-              .select("for_id", F.substring("text", F.lit(1), F.col("wanted").cast("int")).alias("start"), fingerprint(F.col("text")).alias("next"))
-              .groupBy("for_id").agg(F.min(F.struct("start", "next")).alias("n")))
+    before = order.select(F.col("key").alias("for_key"), "wanted", (F.col("place") % max(total, 1) + 1).alias("place"))
+    asked = before.join(order.select("key", "place"), "place").drop("place")
+    keyed = rows.select(key, "id", "text")
+    # Only the wanted start and the fingerprint travel to the neighbour, not the text.
+    starts = (keyed.join(asked, "key")
+              .select("for_key", F.substring("text", F.lit(1), F.col("wanted").cast("int")).alias("start"), fingerprint(F.col("text")).alias("next"))
+              .groupBy(F.col("for_key").alias("key")).agg(F.min(F.struct("start", "next")).alias("n")))
     n, kept = F.char_length("text"), F.col("n_chars") - (F.col("n_chars") / 3).cast("long")
     third = (F.col("n_chars") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), kept.cast("int")), F.substring(F.col("n.start"), F.lit(1), third))
-    both = (rows.join(starts, rows["id"].eqNullSafe(F.col("for_id"))).withColumn("n_chars", n.cast("long"))
+    both = (keyed.join(starts, "key").withColumn("n_chars", n.cast("long"))
             .select("id", "n_chars", F.col("n.next").alias("next"), F.sha2(edited, 256).alias("edited_sha256"),
                     fingerprint(F.col("text")).alias("own"), fingerprint(edited).alias("edited")))
     return both.select(F.col("id").alias(id_col), "n_chars", "edited_sha256", F.array_join("own", " ").alias("fingerprint"),
