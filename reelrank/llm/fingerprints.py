@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.numbering import number_rows
 
-# Scripts written without spaces between words.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-_IN_WORD = rf"[^\x20\x09-\x0D{UNSPACED}]"
+# Alphabets up to Malayalam and Sinhala; what comes later is mostly written without spaces.
+_LETTER = r"[\x21-\u0DFF]"
 _PIECE_END = r"[aeiouAEIOU0-9\p{Punct}]"
-_IN_PIECE = rf"[^\x20\x09-\x0D{UNSPACED}aeiouAEIOU0-9\p{{Punct}}]"
-UNIT = rf"[{UNSPACED}]|(?<!{_IN_WORD}){_IN_WORD}{{1,16}}+(?!{_IN_WORD})|{_IN_PIECE}*+{_PIECE_END}|{_IN_PIECE}++"
+_IN_PIECE = r"[\x21-\u0DFF&&[^aeiouAEIOU0-9\p{Punct}]]"
+UNIT = rf"{_LETTER}{{1,16}}+(?!{_LETTER})|{_IN_PIECE}*+{_PIECE_END}|{_IN_PIECE}++|[^\x20\x09-\x0D]"
 
 
 def _let(value: Column, body) -> Column:
@@ -79,7 +78,8 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     # A key without nulls: both joins and the grouping between them then share one way of dealing out rows.
-    key = F.coalesce(F.concat(F.lit("id "), F.col("id").cast("string")), F.lit("")).alias("key")
+    key = F.concat(F.lit("id "), F.col("id").cast("string"))
+    key = F.coalesce(key, F.lit("")).alias("key")
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     ids = rows.groupBy("id").agg((F.max(F.char_length("text")) / 3).cast("long").alias("wanted"))
     order = number_rows(ids, [F.col("id").desc_nulls_last()], "place").select(key, "wanted", "place")
@@ -87,7 +87,8 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Each id with the id before it, which wants the start of its text.
     before = order.select(F.col("key").alias("for_key"), "wanted", (F.col("place") % max(total, 1) + 1).alias("place"))
     asked = before.join(order.select("key", "place"), "place").drop("place")
-    keyed = rows.select(key, "id", "text")
+    # Both joins read the same columns, so the texts are shuffled once; the id is read back from the key.
+    keyed = rows.select(key, "text")
     # Only the wanted start and the fingerprint travel to the neighbour, not the text.
     starts = (keyed.join(asked, "key")
               .select("for_key", F.substring("text", F.lit(1), F.col("wanted").cast("int")).alias("start"), fingerprint(F.col("text")).alias("next"))
@@ -96,7 +97,7 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     third = (F.col("n_chars") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), kept.cast("int")), F.substring(F.col("n.start"), F.lit(1), third))
     both = (keyed.join(starts, "key").withColumn("n_chars", n.cast("long"))
-            .select("id", "n_chars", F.col("n.next").alias("next"), F.sha2(edited, 256).alias("edited_sha256"),
+            .select(F.expr("substring(key, 4)").try_cast(docs.schema[id_col].dataType).alias("id"), "n_chars", F.col("n.next").alias("next"), F.sha2(edited, 256).alias("edited_sha256"),
                     fingerprint(F.col("text")).alias("own"), fingerprint(edited).alias("edited")))
     return both.select(F.col("id").alias(id_col), "n_chars", "edited_sha256", F.array_join("own", " ").alias("fingerprint"),
                        F.array_join("edited", " ").alias("edited_fingerprint"),
