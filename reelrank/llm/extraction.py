@@ -28,6 +28,8 @@ search section select summary table tbody td textarea tfoot th thead title tr ul
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown.
 HIDDEN = frozenset("script style head title noscript template svg iframe object".split())
+# Elements that may stand in the head; any other start tag, and any text, begins the body.
+IN_HEAD = frozenset("head title base link meta style script noscript template".split())
 # An element closed by the start of another, up to the nearest of the elements that hold it.
 CLOSED_BY = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -53,7 +55,14 @@ class _Reader(HTMLParser):
         self.linked = 0
         self.blocks: list[Block] = []
 
+    def _begin_body(self) -> None:
+        """Leave a head that the page doesn't close; nothing else can be open in it by now."""
+        if self.open and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self._begin_body()
         if tag == "br":
             self.parts.append(" ")
         if tag in BLOCKS:
@@ -92,6 +101,8 @@ class _Reader(HTMLParser):
         del self.open[i:]
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and not data.isspace():
+            self._begin_body()
         if not self.hidden:
             self.parts.append(data)
             if any(t == "a" for t, _, _ in self.open[-4:]):
@@ -110,7 +121,7 @@ class _Reader(HTMLParser):
         found |= {f"own {tags[-1] if tags else 'none'}", f"words {min(words.bit_length(), 7)}", f"links {min(4, 4 * self.linked // len(text))}", "any"}
         if text[-1] in ".!?…。\"”»":
             found.add("sentence")
-        if "©" in text or "|" in text:
+        if "©" in text:
             found.add("sign")
         return sorted(found)
 

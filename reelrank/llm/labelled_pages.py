@@ -2,7 +2,8 @@
 
 Each layout is a page skeleton whose main text is marked with ``data-main``.
 Its slots are filled with made-up words: ``{s}`` a short label, ``{l}`` a link,
-``{t}`` a heading, ``{p}`` a paragraph, ``{n}`` a sentence or two.  A slot in
+``{t}`` a heading, ``{p}`` a paragraph, ``{n}`` a sentence or two, ``{c}`` a class name
+that says nothing.  A slot in
 ``[[...]]`` is repeated a few times.  The text has no meaning on purpose; only
 markup and the shape of the text can tell main text from the rest.
 """
@@ -44,6 +45,13 @@ LAYOUTS = (
     # Sections with their own headers and footers.
     """<body><header>{s}</header><section class="breadcrumbs">[[{l} ]]</section><main data-main><h1>{t}</h1><section><h2>{t}</h2>[[<p>{p}</p>]]</section>
     <section><h3>{s}</h3>[[<p>{n}</p>]]</section></main><section class="ads advertisement">{p}</section><dialog class="popup modal"><p>{n}</p></dialog><footer>{n}</footer></body>""",
+    # Plain containers, or ones whose names say nothing.
+    """<body><div>[[{l} ]]</div><div data-main><h1>{t}</h1>[[<p>{p}</p>]]</div><div>&copy; {s}</div></body>""",
+    """<head><title>{t}</title><h1 data-main>{t}</h1>[[<p data-main>{p}</p>]]""",
+    """<ul>[[<li>{l}</li>]]</ul><div class="{c}" data-main><h2>{t}</h2>[[<p>{p}</p>]]<ul>[[<li>{n}</li>]]</ul></div><div class="footer">{n}</div>""",
+    """<body><nav>[[{l}]]</nav><div id="{c}"><div class="{c} {c}" data-main>{p}<br><br>{p}</div></div><footer>{n}</footer></body>""",
+    """<body><div class="{c}"><a href="/">{s}</a></div><section class="{c}" data-main><h1>{t}</h1>[[<div>{p}</div>]]</section><div class="comments">[[<p>{p}</p>]]</div></body>""",
+    """<body><div class="{c}" data-main>{n}<br><br>{p}</div></body>""",
 )
 
 SYLLABLES = "ka lo mi ren tas ul ve dor in es pa qui sho be tra nu gel or wi fa".split()
@@ -59,9 +67,14 @@ def training_pages(each: int = 12, seed: int = 1) -> list[str]:
     def sentences(low: int, high: int) -> str:
         return " ".join(words(3, 14).capitalize() + "." for _ in range(rng.randint(low, high)))
 
+    def paragraph() -> str:
+        # Main text may hold separators too, as in a table copied as text.
+        text = sentences(1, 12)
+        return rng.choice(["", "<b>"]) + (text.replace(" ", " | ") if rng.random() < 0.1 else text)
+
     slots = {
         "s": lambda: words(1, 3), "t": lambda: words(2, 12).capitalize() + rng.choice(["", "", "."]),
-        "l": lambda: f'<a href="/{words(1, 1)}">{words(1, 3)}</a>', "n": lambda: sentences(1, 3), "p": lambda: rng.choice(["", "<b>"]) + sentences(1, 12),
+        "l": lambda: f'<a href="/{words(1, 1)}">{words(1, 3)}</a>', "c": lambda: words(1, 1), "n": lambda: sentences(1, 3), "p": paragraph,
     }
 
     def fill(layout: str) -> str:

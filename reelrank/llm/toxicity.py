@@ -151,7 +151,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 20_000, id_col:
     At most about ``most`` labelled documents are used, chosen by a hash of the
     id.  Null labels are ignored, null texts count as empty.  If only one class
     is labelled the model has no trees and scores every text alike (0 without any
-    labels).
+    labels).  One fold in five is kept for calibration; with so few labels that it, or
+    the others, lack a class, all labelled documents serve for both steps.
     """
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("label_id"), F.col(label_col).cast("double").alias("label"))
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -165,8 +166,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 20_000, id_col:
     lexicons = _learn_lexicons(labelled)
     rows = _with_features(labelled.withColumn("part", F.col("fold")), ["label", "part"], lexicons[:FOLDS])
     rows = materialize(rows, "features")
-    trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, seed=7, minInstancesPerNode=5).fit(rows.where("part > 0"))
-    margins = trees.transform(rows.where("part = 0")).select("label", _margin().alias("margin"))
+    enough = rows.select((F.col("part") > 0).alias("fitted"), "label").distinct().count() == 4
+    fitted, kept = (rows.where("part > 0"), rows.where("part = 0")) if enough else (rows, rows)
+    trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, seed=7, minInstancesPerNode=5).fit(fitted)
+    margins = trees.transform(kept).select("label", _margin().alias("margin"))
     calibration = IsotonicRegression(labelCol="label", featuresCol="margin").fit(margins)
     return ToxicityModel(lexicons[-1], rate, trees, calibration)
 
