@@ -21,6 +21,20 @@ def quantize_rating(mean: Column | str) -> Column:
     return F.rint(_col(mean) * F.lit(100000.0)) / F.lit(100000.0)
 
 
+def exact_sum(votes: Column | str) -> Column:
+    """Sum of votes that is the same however they are dealt over tasks.
+
+    Doubles such as 3.7 add up to different last digits in different orders, which
+    can tip a mean that lies on a tie.  Each vote is therefore split into the nearest
+    multiple of 1/1024, which doubles add exactly, and a rest, added as a whole number
+    of 2^-42.  Half stars have no rest.
+    """
+    vote = _col(votes)
+    even = F.rint(vote * F.lit(1024.0)) / F.lit(1024.0)
+    rest = F.rint((vote - even) * F.lit(2.0**42)).cast("long")
+    return F.sum(even) + F.sum(rest) / F.lit(2.0**42)
+
+
 def display_rating(rating: Column | str) -> Column:
     """One-decimal rating shown to users: single precision, x10, half-even, /10.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.genres import has_genre_list
 from reelrank.functions.ordering import rank_order
-from reelrank.functions.ratings import quantize_rating
+from reelrank.functions.ratings import exact_sum, quantize_rating
 from reelrank.functions.timeutil import micros_at, utc_micros, utc_year
 from reelrank.functions.titles import clean_title, release_year
 from reelrank.operators.catalog import CATALOG_COLUMNS, catalog_from, explode_tokens
@@ -38,7 +38,7 @@ def top_n_as_of_years(movies: DataFrame, ratings: DataFrame, first_year: int, la
     """
     votes = ratings.where(F.col("rating").isNotNull() & F.col("ts").isNotNull())
     per_year = (votes.groupBy("movie_id", utc_year("ts").alias("y"))
-                .agg(F.count("rating").alias("c"), F.sum("rating").alias("s")))
+                .agg(F.count("rating").alias("c"), exact_sum("rating").alias("s")))
     w = Window.partitionBy("movie_id").orderBy("y")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cumulative = per_year.select(
@@ -72,8 +72,8 @@ def catalog_change_report(movies: DataFrame, ratings: DataFrame, cutoff_year: in
     rated = ratings.where(F.col("rating").isNotNull())
     sums = rated.groupBy("movie_id").agg(
         F.count(F.when(old, F.col("rating"))).alias("old_votes"),
-        F.sum(F.when(old, F.col("rating"))).alias("old_sum"),
-        F.count("rating").alias("new_votes"), F.sum("rating").alias("new_sum"))
+        exact_sum(F.when(old, F.col("rating"))).alias("old_sum"),
+        F.count("rating").alias("new_votes"), exact_sum("rating").alias("new_sum"))
     means = sums.select(
         "movie_id",
         F.when(F.col("old_votes") > 0,

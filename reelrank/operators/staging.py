@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.ratings import quantize_rating
+from reelrank.functions.ratings import exact_sum, quantize_rating
 
 
 def dedupe_movies(movies: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def vote_sums(ratings: DataFrame) -> DataFrame:
     """Per film: number and sum of non-null votes (repeats and odd values count)."""
     return (ratings.where(F.col("rating").isNotNull())
             .groupBy("movie_id")
-            .agg(F.count("rating").alias("votes"), F.sum("rating").alias("rating_sum")))
+            .agg(F.count("rating").alias("votes"), exact_sum("rating").alias("rating_sum")))
 
 
 def means_from_sums(sums: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.ratings import quantize_rating
+from reelrank.functions.ratings import exact_sum, quantize_rating
 from reelrank.operators.catalog import catalog_from
 from reelrank.operators.staging import dedupe_movies
 from reelrank.plans.live_catalog import fill, live_tables, merge_delivery
@@ -55,7 +55,7 @@ def staged_sums(votes: DataFrame) -> DataFrame:
     """Per film id: non-null vote count, their sum and the number of null votes."""
     return votes.groupBy("movie_id").agg(
         F.count("rating").alias("votes"),
-        F.sum("rating").alias("rating_sum"),
+        exact_sum("rating").alias("rating_sum"),
         F.count_if(F.col("rating").isNull()).alias("null_votes"))
 
 

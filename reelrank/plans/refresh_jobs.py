@@ -120,18 +120,25 @@ def merge_from_csv_paths(spark: SparkSession, movies_path: str | None, ratings_p
 
 def refresh_from_archives(spark: SparkSession, base_dir: str, target: str | None = None
                           ) -> DataFrame:
-    """Full refresh from uploaded zip archives; unusable archives are reported with a reason."""
+    """Full refresh from uploaded zip archives; unusable archives are reported with a reason.
+
+    Lines that aren't UTF-8 take no part; the table ``undecodable_lines`` lists them.
+    """
     target = target or fresh_dir(spark, "refresh_from_archives")
-    archives = read_archives(spark, base_dir)
-    unusable = arc.unusable_archives(archives)
+    return refresh_from_zip_files(spark, read_archives(spark, base_dir), target)
+
+
+def refresh_from_zip_files(spark: SparkSession, archives: DataFrame, target: str) -> DataFrame:
+    """:func:`refresh_from_archives` for any table of ``archive_id, file_name, content``."""
+    # Each archive is opened once; status and both kinds of lines are read from the written table.
+    entries = materialize(arc.read_entries(archives), "archive-entries")
+    unusable = arc.unusable(arc.status_of(entries))
     write_table(unusable, f"{target}/unusable_archives")
-    unusable = spark.read.schema(unusable.schema).parquet(f"{target}/unusable_archives")
-    usable = archives.join(unusable.select("archive_id"), "archive_id", "left_anti")
-    # Unpacked once; both kinds of lines are read from the written table.
-    lines = materialize(arc.unpack_archives(usable, keep_name=True), "archive-lines")
     keys = ("archive_id", "member", "line_no")
-    return _lines_refresh(spark, lines.where(F.col("kind") == "movies").drop("kind"),
-                          lines.where(F.col("kind") == "ratings").drop("kind"), keys, target, told=("file_name",))
+    lines = entries.where(F.col("member").isNotNull()).join(unusable.select("archive_id"), "archive_id", "left_anti")
+    write_table(lines.where(~F.col("is_utf8")).select("file_name", *keys, "line"), f"{target}/undecodable_lines")
+    movies, ratings = (lines.where(F.col("is_utf8") & (F.col("kind") == kind)).select("file_name", *keys, "line") for kind in ("movies", "ratings"))
+    return _lines_refresh(spark, movies, ratings, keys, target, told=("file_name",))
 
 
 def load_staging_tables(spark: SparkSession, base_dir: str, target: str | None = None

@@ -1,11 +1,10 @@
 """Uploaded zip archives holding a movies and a ratings CSV file.
 
 Spark has no zip reader, so archives are opened with ``zipfile`` inside
-``mapInPandas`` tasks: each task opens the archives of its own partition and
-emits their lines as rows, which Spark then parses, validates and shuffles
-like any other line table.  An archive is one binary value, so a single
-archive must fit in one task's memory; larger deliveries should be unpacked
-to files first.
+``mapInArrow`` tasks.  A task opens each archive of its partition once: it checks
+that all members are whole, then streams the lines of the two CSV files piece by
+piece, and ends with one row that tells the archive's status.  Beside the archive
+itself it holds one piece of a member at a time, however large that is.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ import sys
 import zipfile
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +23,10 @@ from pyspark.sql import functions as F
 # import the package themselves.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LINE_SCHEMA = "archive_id long, file_name string, member string, kind string, line_no long, line string"
-STATUS_SCHEMA = ("archive_id long, file_name string, readable boolean, has_movies boolean, "
-                 "has_ratings boolean, members int")
-LINES_PER_BATCH = 50_000
+# Rows with a member are its lines; the one without tells the archive's status.
+ENTRY_SCHEMA = ("archive_id long, file_name string, member string, kind string, line_no long, line string, is_utf8 boolean, "
+                "readable boolean, has_movies boolean, has_ratings boolean, members int")
+PIECE_BYTES = 4 << 20
 # Member names that carry each kind of file, alone or at the end of a folder path.
 MEMBER_KINDS = {"movies.csv": "movies", "ratings.csv": "ratings"}
 
@@ -51,68 +50,91 @@ def _open(content: bytes) -> zipfile.ZipFile | None:
         return None
 
 
-def _status_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for archive_id, file_name, content in zip(batch["archive_id"], batch["file_name"],
-                                                  batch["content"]):
-            archive = _open(bytes(content))
-            if archive is None:
-                rows.append((archive_id, file_name, False, False, False, None))
-                continue
-            kinds = {member_kind(n) for n in archive.namelist()}
-            rows.append((archive_id, file_name, True, "movies" in kinds, "ratings" in kinds,
-                         len(archive.infolist())))
-        yield pd.DataFrame(rows, columns=["archive_id", "file_name", "readable", "has_movies",
-                                          "has_ratings", "members"]).astype({"members": "Int32"})
+def _pieces(archive: zipfile.ZipFile, name: str) -> Iterator[list[bytes]]:
+    """Lines of a member, a few megabytes at a time; the empty piece after a final line feed is no line."""
+    rest: list[bytes] = []
+    with archive.open(name) as member:
+        while data := member.read(PIECE_BYTES):
+            first, *lines = data.split(b"\n")
+            rest.append(first)
+            if lines:
+                yield [b"".join(rest), *lines[:-1]]
+                rest = [lines[-1]]
+    if last := b"".join(rest):
+        yield [last]
 
 
-def archive_status(archives: DataFrame) -> DataFrame:
-    """Whether each archive opens, holds a movies and a ratings file, and its entry count."""
-    return archives.select("archive_id", "file_name", "content").mapInPandas(
-        _status_batches, STATUS_SCHEMA)
-
-
-def _line_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for archive_id, file_name, content in zip(batch["archive_id"], batch["file_name"], batch["content"]):
-            archive = _open(bytes(content))
-            if archive is None:
-                continue
-            for name in archive.namelist():
-                kind = member_kind(name)
-                if kind is None:
-                    continue
-                text = archive.read(name).decode("utf-8", errors="replace")
-                lines = text.split("\n")
-                if lines and lines[-1] == "":
-                    lines.pop()
-                # Emit bounded Arrow batches however large the member is.
-                for start in range(0, len(lines), LINES_PER_BATCH):
-                    chunk = lines[start:start + LINES_PER_BATCH]
-                    yield pd.DataFrame({
-                        "archive_id": archive_id, "file_name": file_name, "member": name, "kind": kind,
-                        "line_no": range(start + 1, start + len(chunk) + 1), "line": chunk})
-
-
-def unpack_archives(archives: DataFrame, keep_name: bool = False) -> DataFrame:
-    """Every line of the movies and ratings members of archives that open.
-
-    Columns: ``archive_id, member, kind, line_no, line``, and with ``keep_name``
-    the archive's ``file_name``; a carriage return at a line end stays in the line.
+def _is_utf8(line: bytes) -> bool:
+    try:
+        line.decode()
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def _entries(with_lines: bool):
+    """Task function that reads every archive once; without lines it emits the status rows alone."""
+    def batch(archive_id: int, file_name: str, n: int, values: dict) -> pa.RecordBatch:
+        fields = [pa.field("archive_id", pa.int64()), pa.field("file_name", pa.string()), pa.field("member", pa.string()), pa.field("kind", pa.string()),
+                  pa.field("line_no", pa.int64()), pa.field("line", pa.string()), pa.field("is_utf8", pa.bool_()), pa.field("readable", pa.bool_()),
+                  pa.field("has_movies", pa.bool_()), pa.field("has_ratings", pa.bool_()), pa.field("members", pa.int32())]
+        told = {"archive_id": [archive_id] * n, "file_name": [file_name] * n} | values
+        return pa.RecordBatch.from_arrays([pa.array(told.get(f.name, [None] * n), f.type) for f in fields], schema=pa.schema(fields))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for archive_id, file_name, content in zip(*rows.columns):
+                archive_id, file_name = archive_id.as_py(), file_name.as_py()
+                archive = _open(content.as_py() or b"")
+                names = archive.namelist() if archive else []
+                for name in names if with_lines else []:
+                    if (kind := member_kind(name)) is None:
+                        continue
+                    before = 0
+                    for lines in _pieces(archive, name):
+                        n = len(lines)
+                        yield batch(archive_id, file_name, n, {
+                            "member": [name] * n, "kind": [kind] * n, "line_no": range(before + 1, before + n + 1),
+                            "line": [x.decode(errors="replace") for x in lines], "is_utf8": [_is_utf8(x) for x in lines]})
+                        before += n
+                kinds = {member_kind(n) for n in names}
+                yield batch(archive_id, file_name, 1, {"readable": [archive is not None], "has_movies": ["movies" in kinds],
+                                                       "has_ratings": ["ratings" in kinds], "members": [len(names) if archive else None]})
+
+    return read
+
+
+def read_entries(archives: DataFrame, with_lines: bool = True) -> DataFrame:
+    """All lines and the status of every archive (``ENTRY_SCHEMA``) in one pass; write it before reading it twice.
+
+    Archives that don't open as a complete zip file give a status only.  In a line that
+    isn't UTF-8 the bytes in question are replaced, and ``is_utf8`` is false.
     """
-    lines = archives.select("archive_id", "file_name", "content").mapInPandas(_line_batches, LINE_SCHEMA)
-    return lines if keep_name else lines.drop("file_name")
+    return archives.select("archive_id", "file_name", "content").mapInArrow(_entries(with_lines), ENTRY_SCHEMA)
+
+
+def status_of(entries: DataFrame) -> DataFrame:
+    """Whether each archive opens, holds a movies and a ratings file, and its entry count."""
+    return entries.where(F.col("member").isNull()).select("archive_id", "file_name", "readable", "has_movies", "has_ratings", "members")
+
+
+def archive_status(archives: DataFrame) -> DataFrame:
+    """:func:`status_of` archives whose lines aren't needed."""
+    return status_of(read_entries(archives, with_lines=False))
+
+
+def lines_of(entries: DataFrame) -> DataFrame:
+    """``archive_id, member, kind, line_no, line`` of every line; a carriage return at a line end stays in the line."""
+    return entries.where(F.col("member").isNotNull()).select("archive_id", "member", "kind", "line_no", "line")
 
 
-def unreadable_archives(archives: DataFrame) -> DataFrame:
-    """Archives that cannot be opened as a complete zip file."""
-    return archive_status(archives).where(~F.col("readable")).select("archive_id", "file_name")
+def unpack_archives(archives: DataFrame) -> DataFrame:
+    """:func:`lines_of` the movies and ratings members of archives that open."""
+    return lines_of(read_entries(archives))
 
 
-def unusable_archives(archives: DataFrame) -> DataFrame:
+def unusable(status: DataFrame) -> DataFrame:
     """Archives that contribute nothing to a refresh, with the first reason that applies."""
-    status = archive_status(archives)
     reason = (F.when(~F.col("readable"), F.lit("unreadable"))
               .when(~F.col("has_movies"), F.lit("no_movies"))
               .when(~F.col("has_ratings"), F.lit("no_ratings")))

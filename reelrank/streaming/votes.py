@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.functions.ratings import quantize_rating
+from reelrank.functions.ratings import exact_sum, quantize_rating
 from reelrank.functions.timeutil import utc_date, week_start
 from reelrank.streaming.sinks import batch_writer, latest_rows, read_batches
 
@@ -54,7 +54,7 @@ def start_vote_sums(votes: DataFrame, out_dir: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Keep per-film count and sum of non-null votes; emits changed films per batch."""
     sums = (votes.where(F.col("rating").isNotNull()).groupBy("movie_id")
-            .agg(F.count("rating").alias("votes"), F.sum("rating").alias("rating_sum")))
+            .agg(F.count("rating").alias("votes"), exact_sum("rating").alias("rating_sum")))
     return _start(sums, "update", out_dir, checkpoint, trigger)
 
 
@@ -73,7 +73,7 @@ def start_votes_per_day(votes: DataFrame, out_dir: str, checkpoint: str,
     """Keep per UTC day of vote time: rows, non-null votes and their sum (null times skipped)."""
     daily = (votes.where(F.col("ts").isNotNull()).groupBy(utc_date("ts").alias("day"))
              .agg(F.count(F.lit(1)).alias("row_count"), F.count("rating").alias("votes"),
-                  F.sum("rating").alias("rating_sum")))
+                  exact_sum("rating").alias("rating_sum")))
     return _start(daily, "update", out_dir, checkpoint, trigger)
 
 

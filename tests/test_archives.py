@@ -8,11 +8,12 @@ import zipfile
 
 import pandas as pd
 
+from reelrank.plans.refresh_jobs import refresh_from_zip_files
 from reelrank.sources import archives as arc
 from reelrank.sources.tables import ARCHIVES_SCHEMA, read_archives
 
 
-def _zip(members: dict[str, str]) -> bytes:
+def _zip(members: dict[str, str | bytes]) -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         for name, text in members.items():
@@ -48,7 +49,7 @@ def test_lines_keep_carriage_returns(spark):
         ("movies.csv", 1, "movieId,title,genres"),
     ]
     unusable = {r.archive_id: r.reason
-                for r in arc.unusable_archives(_made_up_archives(spark)).collect()}
+                for r in arc.unusable(arc.archive_status(_made_up_archives(spark))).collect()}
     assert unusable == {2: "no_movies", 3: "no_ratings", 4: "unreadable"}
 
 
@@ -71,3 +72,22 @@ def test_delivered_archives_match_zipfile(spark, sf001):
     got = [(r.archive_id, r.member, r.line_no, r.line)
            for r in arc.unpack_archives(read_archives(spark, sf001)).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_one_pass_in_pieces_tells_lines_and_status(spark, monkeypatch, scratch):
+    # Made-up files: one with a line that isn't UTF-8, long lines, and no final line feed.
+    movies = "movieId,title,genres\n1,A (2000),Drama\n2,B\xe9 (2001),War\n".encode("latin-1") + "3,é (2002),War".encode()
+    ratings = "userId,movieId,rating,timestamp\n" + "".join(f"{i},{1 + i % 3},{i % 5}.5,7\n" for i in range(500))
+    archives = spark.createDataFrame([(1, "a.zip", _zip({"movies.csv": movies, "r/ratings.csv": ratings}))], ARCHIVES_SCHEMA)
+    whole = sorted(arc.unpack_archives(archives).collect())
+    monkeypatch.setattr(arc, "PIECE_BYTES", 7)
+    entries = arc.read_entries(archives).cache()
+    assert sorted(entries.where("member is not null").select("archive_id", "member", "kind", "line_no", "line").collect()) == whole
+    assert [(r.line_no, r.line) for r in whole if r.kind == "movies"] == [
+        (1, "movieId,title,genres"), (2, "1,A (2000),Drama"), (3, "2,B\ufffd (2001),War"), (4, "3,é (2002),War")]
+    assert [tuple(r)[1:] for r in arc.status_of(entries).collect()] == [("a.zip", True, True, True, 2)]
+
+    catalog = refresh_from_zip_files(spark, archives, scratch)
+    assert sorted(r.title for r in catalog.collect()) == ["A", "é"]
+    bad = spark.read.parquet(f"{scratch}/undecodable_lines").collect()
+    assert [(r.file_name, r.member, r.line_no, r.line) for r in bad] == [("a.zip", "movies.csv", 3, "2,B\ufffd (2001),War")]

@@ -70,3 +70,21 @@ def test_genre_tokens():
     assert genre_tokens("Drama| Comedy|") == ["Drama", " Comedy", ""]
     assert sorted(genre_tokens("drama|Drama|Children")) == ["Children", "Drama", "drama"]
     assert genre_tokens(["War"]) == ["War"]
+
+
+def test_sums_of_votes_do_not_depend_on_their_order(spark):
+    import random
+    from fractions import Fraction
+
+    from reelrank.functions.ratings import exact_sum
+
+    rng = random.Random(8)
+    # Made-up votes off the half-star grid, with odd values.
+    votes = [rng.choice([3.7, 0.1, 4.05, 2.5, 1 / 3, 5.0, -1.0, 10.0, 0.0]) for _ in range(4000)] + [None]
+    want = float(sum(Fraction(v) for v in votes if v is not None))
+    sums = set()
+    for parts in (1, 3, 8):
+        rng.shuffle(votes)
+        df = spark.createDataFrame([(v,) for v in votes], "v double").repartition(parts)
+        sums.add(df.agg(exact_sum("v")).first()[0])
+    assert len(sums) == 1 and abs(sums.pop() - want) < 1e-9
