@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -178,11 +178,19 @@ def _margin() -> Column:
     return F.get(vector_to_array("rawPrediction"), F.lit(1))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, score)``: the probability that each whole text is toxic; a null text counts as empty."""
-    rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.lit(0).alias("fold"))
+def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text",
+                   keep: Sequence[str] | None = None) -> DataFrame:
+    """``(id, score)``: the probability that each whole text is toxic; a null text counts as empty.
+
+    With ``keep``, these columns come with the score instead of the id, so that rows can be
+    filtered by it without a join.
+    """
+    kept = [id_col] if keep is None else list(keep)
+    names = [f"keep_{i}" for i in range(len(kept))]
+    rows = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.lit(0).alias("fold"), *[F.col(c).alias(n) for c, n in zip(kept, names)])
     if model.trees is None:
-        return rows.select(id_col, F.lit(float(model.rate)).alias("score"))
-    margins = model.trees.transform(_with_features(rows, [id_col], [model.lexicon])).select(id_col, _margin().alias("margin"))
-    return model.calibration.transform(margins).select(
-        id_col, F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("prediction"))).alias("score"))
+        scores = rows.select(*names, F.lit(float(model.rate)).alias("score"))
+    else:
+        margins = model.trees.transform(_with_features(rows, names, [model.lexicon])).select(*names, _margin().alias("margin"))
+        scores = model.calibration.transform(margins).withColumn("score", F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("prediction"))))
+    return scores.select(*[F.col(n).alias(c) for c, n in zip(kept, names)], "score")
