@@ -18,10 +18,10 @@ from reelrank.plans.workspace import materialize
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents scored as toxic; rows that share an id go together, rows without one stay."""
+    """Drop documents scored as toxic; each row is judged by its own text."""
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").where(~held_out())
-    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
-    return docs.join(scores.where(F.col("score") >= TOXIC_FROM).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels), keep=docs.columns)
+    return scores.where(F.col("score") < TOXIC_FROM).drop("score")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
