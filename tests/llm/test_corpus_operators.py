@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.llm import (bpe, embedding_links, extraction, fingerprints, mixing, repeated_text, sharding,
+from reelrank.llm import (bpe, chunks, embedding_links, extraction, fingerprints, mixing, repeated_text, sharding,
                           shingle_links, toxicity, url_rules)
 from reelrank.llm.labelled_pages import training_pages
 
@@ -76,7 +76,9 @@ def test_mix_reaches_targets(docs, empty, rows):
     assert mixing.mix_sources(empty, (3, 1, 2)).isEmpty()
 
 
-def test_repeats_match_brute_force(docs, empty, rows):
+@pytest.mark.parametrize("chunk_bytes", [chunks.CHUNK_BYTES, 6000])
+def test_repeats_match_brute_force(docs, empty, rows, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(chunks, "CHUNK_BYTES", chunk_bytes)
     texts = {r[0]: (r[1] or "").encode() for r in rows}
     first = {}
     for doc_id in sorted(texts):
@@ -89,10 +91,13 @@ def test_repeats_match_brute_force(docs, empty, rows):
             if first[text[i:i + 50]] < r.doc_id:
                 gone[i:i + 50] = b"\1" * 50
         assert (r.n_removed, bytes(r.kept)) == (sum(gone), bytes(b for b, g in zip(text, gone) if not g))
+        assert r.n_spans == len(re.findall(rb"\x01+", gone))
     assert repeated_text.remove_repeats(empty).isEmpty()
 
 
-def test_similar_documents_match_brute_force(docs, empty, rows):
+@pytest.mark.parametrize("chunk_bytes", [chunks.CHUNK_BYTES, 6000])
+def test_similar_documents_match_brute_force(docs, empty, rows, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(chunks, "CHUNK_BYTES", chunk_bytes)
     sets = {}
     for doc_id, text, *_ in rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
