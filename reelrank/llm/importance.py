@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.terms import terms
 from reelrank.operators.numbering import number_rows
+from reelrank.plans.workspace import materialize
 
 KNOWN = 500_000  # features whose gain a task remembers
 
@@ -150,7 +151,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 10, least_words:
     and comes last among equal scores.
     """
     gains = bucket_gains(feature_counts(docs, buckets, most, text_col), feature_counts(target, buckets, most, target_text_col))
-    weighed = weigh_documents(docs, gains, most, id_col, text_col)
+    # A global sort looks at its input twice; written weights spare it the second reading of the texts.
+    weighed = materialize(weigh_documents(docs, gains, most, id_col, text_col), "weights")
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("id").cast("string"), F.lit(""))), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / F.lit(4294967296.0)
     score = F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform)))
