@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.timeutil import utc_date
 from reelrank.operators import history
 from reelrank.operators.staging import dedupe_movies, vote_sums
-from reelrank.plans import live_catalog
+from reelrank.plans import live_catalog, shown_history
 from reelrank.plans.workspace import fresh_dir
-from reelrank.sources.tables import read_movies, read_ratings
+from reelrank.sources.tables import read_movies, read_ratings, read_vote_arrivals
 
 
 def top3_per_genre_as_of_year(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,3 +38,20 @@ def catalog_incremental_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     live_catalog.fill(store, dedupe_movies(movies), vote_sums(ratings.where(old)))
     live_catalog.merge_delivery(store, votes=ratings.where(~old))
     return store.read("catalog")
+
+
+def shown_rating_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rating each film showed and from when to when, by the order in which votes arrived.
+
+    Stores the history of the arrivals up to the middle of their span, then takes in
+    those of the later days, as a daily run would.
+    """
+    arrivals = read_vote_arrivals(spark, base_dir)
+    day = utc_date("arrived_at")
+    span = arrivals.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
+    store = shown_history.history_tables(spark, fresh_dir(spark, "shown_ratings"))
+    if span["first"] is not None:
+        middle = span["first"] + (span["last"] - span["first"]) // 2
+        shown_history.take_in(store, arrivals.where(day <= F.lit(middle)))
+        shown_history.take_in(store, arrivals.where(day > F.lit(middle)))
+    return shown_history.shown_history(store)

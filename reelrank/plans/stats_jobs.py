@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import catalog as cat
-from reelrank.operators import merged, quality, stats
+from reelrank.operators import established, merged, quality, reception, stats
 from reelrank.plans.catalog_jobs import catalog_of
 from reelrank.sources.tables import read_movies, read_ratings, read_vote_arrivals
 
@@ -113,3 +113,13 @@ def rating_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_duplicate_films(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog in which films listed under several ids count once."""
     return merged.merge_duplicate_films(read_movies(spark, base_dir), read_ratings(spark, base_dir))
+
+
+def established_votes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Votes between voters with 20 or more films and films with 20 or more voters, counted among themselves."""
+    return established.established_votes(read_ratings(spark, base_dir))
+
+
+def rating_shift_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each film's reception changed most, with the means before and after."""
+    return reception.rating_shift_points(read_ratings(spark, base_dir))
