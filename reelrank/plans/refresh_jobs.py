@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.timeutil import before
@@ -244,3 +244,45 @@ def report_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     schema = "genre string, title string, year int, rating double"
     return read_report_csv(spark, path, schema)
 
+
+
+def refresh_from_all_deliveries(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Full refresh from the film and vote tables, CSV files and zip archives together; returns the stored catalog.
+
+    See :func:`refresh_from_pool`.
+    """
+    target = target or fresh_dir(spark, "refresh_from_all_deliveries")
+    return refresh_from_pool(spark, read_movies(spark, base_dir), read_ratings(spark, base_dir), read_movie_lines(spark, base_dir),
+                             read_rating_lines(spark, base_dir), read_archives(spark, base_dir), target)
+
+
+def refresh_from_pool(spark: SparkSession, movies: DataFrame, ratings: DataFrame, movie_lines: DataFrame, rating_lines: DataFrame,
+                      archives: DataFrame, target: str) -> DataFrame:
+    """Refresh ``target`` from every kind of delivery at once.
+
+    A film keeps its first record: tables come before files, and files before archives.  Votes
+    of all sources are pooled.  Film records of files and archives may span lines.  An archive
+    that can't be read, lacks a file or holds text that isn't UTF-8 takes no part and is listed in
+    ``unusable_archives``; bad records and lines go to quarantine tables.
+    """
+    entries = materialize(arc.read_entries(archives), "archive-entries")
+    status = arc.status_of(entries)
+    garbled = entries.where(~F.col("is_utf8")).select("archive_id").distinct()
+    reasons = arc.unusable(status)
+    not_text = (status.join(garbled, "archive_id", "left_semi").join(reasons, "archive_id", "left_anti")
+                .select("archive_id", "file_name", F.lit("not_utf8").alias("reason")))
+    unusable = materialize(reasons.unionByName(not_text), "unusable-archives")
+    write_table(unusable, f"{target}/unusable_archives")
+    lines = entries.where(F.col("member").isNotNull()).join(unusable.select("archive_id"), "archive_id", "left_anti")
+
+    # A delivered file is named by its archive, if any, and its name; files without one sort first.
+    def of_file(df: DataFrame, archive: Column, name: str) -> DataFrame:
+        return df.select(F.struct(archive.cast("long").alias("archive_id"), F.col(name).alias("name")).alias("file_name"), "line_no", "line")
+
+    def pooled(files: DataFrame, kind: str) -> DataFrame:
+        return of_file(files, F.lit(None), "file_name").unionByName(of_file(lines.where(F.col("kind") == kind), F.col("archive_id"), "member"))
+
+    films, votes = _films_and_votes(pooled(movie_lines, "movies"), pooled(rating_lines, "ratings"), target)
+    listed = dedupe_movies(movies).select("movie_id", "title", "genres")
+    rf.refresh(spark, insert_missing(listed, films), ratings.select("movie_id", "rating").unionByName(votes.select("movie_id", "rating")), target)
+    return rf.current_catalog(spark, target)
