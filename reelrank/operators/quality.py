@@ -44,11 +44,12 @@ def unrated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def duplicate_votes(ratings: DataFrame) -> DataFrame:
     """(voter, film) pairs delivered more than once: rows, exact repeats, distinct values."""
-    per_pair = ratings.groupBy("user_id", "movie_id").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.countDistinct(F.struct("rating", "ts")).alias("__distinct_rows"),
+    # Equal rows are counted first: two distinct counts over the votes would copy each of them.
+    rows = ratings.groupBy("user_id", "movie_id", "rating", "ts").agg(F.count(F.lit(1)).alias("n"))
+    per_pair = rows.groupBy("user_id", "movie_id").agg(
+        F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"),
         F.countDistinct("rating").alias("distinct_values"))
     return per_pair.where(F.col("row_count") > 1).select(
         "user_id", "movie_id", "row_count",
-        (F.col("row_count") - F.col("__distinct_rows")).alias("exact_repeats"),
+        (F.col("row_count") - F.col("distinct_rows")).alias("exact_repeats"),
         "distinct_values")
