@@ -8,8 +8,20 @@ from pyspark.sql import functions as F
 from reelrank.plans.workspace import materialize
 
 
-def _below(pairs: DataFrame, key: str, least: int) -> DataFrame:
-    return pairs.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") < least).select(key)
+SALTS = 64
+
+
+def _without_few(pairs: DataFrame, key: str, other: str, least: int) -> DataFrame:
+    """Pairs whose ``key`` has ``least`` or more of them.
+
+    The pairs of a film that many voted on are dealt over salts by voter, so many
+    tasks count and join them.  What is dropped has few pairs, and so few salts.
+    """
+    salted = pairs.withColumn("salt", F.pmod(F.xxhash64(other), F.lit(SALTS)).cast("int"))
+    few = (salted.groupBy(key, "salt").agg(F.count(F.lit(1)).alias("n"))
+           .groupBy(key).agg(F.sum("n").alias("n"), F.collect_list("salt").alias("salts"))
+           .where(F.col("n") < least).select(key, F.explode("salts").alias("salt")))
+    return salted.join(few, [key, "salt"], "left_anti").select("user_id", "movie_id")
 
 
 def established_votes(ratings: DataFrame, least: int = 20) -> DataFrame:
@@ -24,8 +36,6 @@ def established_votes(ratings: DataFrame, least: int = 20) -> DataFrame:
     pairs = materialize(votes.select("user_id", "movie_id").dropna().distinct(), "voted-pairs")
     before, left = None, pairs.count()
     while left != before:
-        # Dropped voters and films are few rows with few pairs each, so neither side of these joins has a hot key to match.
-        kept = pairs.join(_below(pairs, "user_id", least), "user_id", "left_anti")
-        pairs = materialize(kept.join(_below(pairs, "movie_id", least), "movie_id", "left_anti").select("user_id", "movie_id"), "voted-pairs")
+        pairs = materialize(_without_few(_without_few(pairs, "user_id", "movie_id", least), "movie_id", "user_id", least), "voted-pairs")
         before, left = left, pairs.count()
     return votes.join(pairs, ["user_id", "movie_id"], "left_semi").select(*ratings.columns)
