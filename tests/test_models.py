@@ -177,3 +177,15 @@ def test_genre_affinity_recommendations_match_scoring_every_pair(spark, sf0001):
             scored.append((-s, -b, i))
         expected += [(u, k + 1, c[2]) for k, c in enumerate(sorted(scored)[:10])]
     assert sorted(zip(recs.user_id, recs["rank"], recs.movie_id)) == sorted(expected)
+
+
+def test_few_films_are_scored_per_voter(spark):
+    # Made-up genres of 100 films each; one is the voter's favourite, another holds one outstanding film.
+    from pyspark.sql import functions as F
+
+    films = spark.range(3000).select((F.col("id") % 30).cast("string").alias("genre_key"), (F.floor(F.col("id") / 30) + 1).cast("int").alias("genre_rank"),
+                                     F.col("id").alias("movie_id"), F.when(F.col("id") == 7, 2.0).otherwise(-F.floor(F.col("id") / 30) / 100).alias("b"))
+    best = films.where("genre_rank = 1").select("genre_key", F.col("b").alias("best"))
+    per_genre = best.select(F.lit(1).alias("user_id"), "genre_key", "best", F.when(F.col("genre_key") == "3", 1.0).otherwise(0.0).alias("w"), F.lit(10).alias("depth"))
+    got = {(r.movie_id, r.w) for r in model.candidate_films(per_genre, films).collect()}
+    assert got == {(3 + 30 * i, 1.0) for i in range(10)} | {(7, 0.0)}
