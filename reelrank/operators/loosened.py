@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.requests import with_pattern_check
+from reelrank.operators.requests import EVERY_TITLE, with_pattern_check
 from reelrank.plans.workspace import materialize
 
 SALTS = 16
-EVERY_TITLE = ""  # pattern of a search without a title filter
 _FILTER = ["pattern", "year_from", "year_to", "wanted"]
 
 
