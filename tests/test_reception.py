@@ -8,6 +8,7 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.operators.established import established_votes
 from reelrank.operators.reception import rating_shift_points
@@ -94,3 +95,20 @@ def test_shown_history_day_by_day_equals_one_run_and_keeps_closed_periods(spark,
     with pytest.raises(ValueError, match="taken in"):
         shown_history.take_in(daily, _arrivals(spark, [(3, 1.0, 4)]))
     assert set(map(tuple, shown_history.shown_history(daily).collect())) == expected
+
+
+def test_established_votes_are_joined_by_more_tasks_as_they_grow(spark, monkeypatch):
+    from reelrank.operators import established
+
+    monkeypatch.setattr(established, "PER_TASK", 100)
+    # Made-up votes: everyone votes on every film.
+    votes = _votes(spark, [(u, m, 3.0, 0) for u in range(60) for m in range(60)])
+    # Small tables would be broadcast, which deals nothing.
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        sizes = [r["count"] for r in established_votes(votes, 20).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(threshold, before)
+    assert sum(sizes) == 3600 and max(sizes) < 400
