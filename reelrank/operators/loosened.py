@@ -27,7 +27,8 @@ def films_found(filters: DataFrame, films: DataFrame) -> DataFrame:
     """``filter, films``: how many films pass each filter that any film passes.
 
     Each distinct pattern is matched once with every title, in blocks of films.  What it matches
-    is reduced to counts per year and set of genres, which all filters with the pattern share.
+    is reduced to counts per year and set of genres, and these to counts per year for each
+    wanted set of genres; filters that differ in their years only share those.
     """
     asked = filters.select(_filter_name(), *_FILTER).distinct()
     blocks = int(films.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -37,11 +38,20 @@ def films_found(filters: DataFrame, films: DataFrame) -> DataFrame:
     counts = matched.groupBy("pattern", "year", "genre_keys").agg(F.count(F.lit(1)).alias("films"))
     # Most filters may share one pattern, so its counts are dealt over salts.
     counts = counts.withColumn("salt", F.pmod(F.xxhash64("year", "genre_keys"), F.lit(SALTS)).cast("int"))
-    salted = asked.select("*", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    passes = ((F.col("year_from").isNull() | (F.col("year") >= F.col("year_from")))
-              & (F.col("year_to").isNull() | (F.col("year") <= F.col("year_to")))
-              & (F.col("wanted").isNull() | F.arrays_overlap("wanted", "genre_keys")))
-    return salted.join(counts, ["pattern", "salt"]).where(passes).groupBy("filter").agg(F.sum("films").alias("films"))
+    # As text, pattern and genres are a join key in which missing genres are equal.
+    asked = asked.withColumn("kind", F.to_json(F.struct("pattern", "wanted")))
+    kinds = asked.select("kind", "pattern", "wanted").distinct()
+    salted = kinds.select("*", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    per_year = (salted.join(counts, ["pattern", "salt"]).where(F.col("wanted").isNull() | F.arrays_overlap("wanted", "genre_keys"))
+                .groupBy("kind", "year").agg(F.sum("films").alias("films"))
+                .groupBy("kind").agg(F.collect_list(F.struct("year", "films")).alias("years")))
+
+    def in_years(y: Column) -> Column:
+        return ((F.col("year_from").isNull() | (y["year"] >= F.col("year_from")))
+                & (F.col("year_to").isNull() | (y["year"] <= F.col("year_to"))))
+
+    films = F.aggregate(F.filter("years", in_years), F.lit(0).cast("long"), lambda total, y: total + y["films"])
+    return asked.join(per_year, "kind").select("filter", films.alias("films")).where("films > 0")
 
 
 def explain_empty_searches(searches: DataFrame, catalog: DataFrame) -> DataFrame:
