@@ -189,3 +189,15 @@ def test_few_films_are_scored_per_voter(spark):
     per_genre = best.select(F.lit(1).alias("user_id"), "genre_key", "best", F.when(F.col("genre_key") == "3", 1.0).otherwise(0.0).alias("w"), F.lit(10).alias("depth"))
     got = {(r.movie_id, r.w) for r in model.candidate_films(per_genre, films).collect()}
     assert got == {(3 + 30 * i, 1.0) for i in range(10)} | {(7, 0.0)}
+
+
+def test_prediction_can_leave_out_unknown_voters_and_films(spark):
+    from reelrank.operators.model import BiasModel
+
+    # Made-up offsets and pairs; voter 9 and film 99 have none.
+    fitted = BiasModel(3.0, spark.createDataFrame([(1, 0.5)], "user_id long, b_u double"),
+                       spark.createDataFrame([(10, -1.0)], "movie_id long, b_i double"))
+    pairs = spark.createDataFrame([(1, 10), (1, 10), (9, 10), (1, 99)], "user_id long, movie_id long")
+    assert fitted.predict(pairs).count() == 4
+    known = fitted.predict(pairs, known_only=True)
+    assert sorted((r.user_id, r.movie_id, r.prediction) for r in known.collect()) == [(1, 10, 2.5), (1, 10, 2.5)]
