@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 << 20
+POWERS = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -47,14 +48,17 @@ def text_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 2**64), np.uint64)
     up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+    return np.multiply.accumulate(up, out=up), np.multiply.accumulate(down, out=down)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 class SubstringHash:
@@ -64,19 +68,29 @@ class SubstringHash:
         values = _BYTES.copy()
         if fold_case:
             values[65:91] = values[97:123]
-        size = 1 << max(20, int(len(data)).bit_length())
-        up, self.down = _powers(size)
+        # Powers are kept from chunk to chunk, so their number is rounded up.
+        up, self.down = _powers(max(1, -(-(len(data) + 1) // POWERS)) * POWERS)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(values[data] * up[:len(data)], out=self.sums[1:])
+        sums = self.sums[1:]
+        np.take(values, data, out=sums, mode="clip")
+        sums *= up[:len(data)]
+        np.cumsum(sums, out=sums)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of the substrings from ``starts`` to ``ends``."""
-        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
+        hashes = self.sums[ends]
+        hashes -= self.sums[starts]
+        hashes *= self.down[starts]
+        hashes += (ends - starts).astype(np.uint64)
+        return mix(hashes)
 
     def every(self, length: int) -> np.ndarray:
         """Hashes of all substrings of ``length`` bytes."""
         n = max(len(self.sums) - length, 0)
-        return mix((self.sums[length:] - self.sums[:n]) * self.down[:n] + np.uint64(length))
+        hashes = self.sums[length:] - self.sums[:n]
+        hashes *= self.down[:n]
+        hashes += np.uint64(length)
+        return mix(hashes)
 
 
 def packed(chunk: int, buckets: int, columns: dict[str, np.ndarray], by: np.ndarray | None = None) -> pa.Table:

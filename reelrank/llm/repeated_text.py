@@ -141,10 +141,10 @@ class _Chunk:
             step_by = min(step, width - step)
             least = np.minimum(least[:-step_by], least[step_by:]) if len(least) > step_by else least[:0]
             step += step_by
-        doc = np.repeat(np.arange(len(self.ids)), np.diff(self.bounds))[:len(least)]
-        inside = np.arange(len(least)) + SHORTEST <= self.bounds[1:][doc]
-        first = inside & np.concatenate([[True], (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])])[:len(least)]
-        self.start = np.flatnonzero(first)
+        doc = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.bounds))[:len(least)]
+        first = np.concatenate([[True], (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])])[:len(least)]
+        start = np.flatnonzero(first)
+        self.start = start[start + SHORTEST <= self.bounds[1:][doc[start]]]
         # Anchors only choose what to look up, so their bucket and half of the quotient name them well enough.
         self.buckets = np.uint64(buckets)
         self.doc, self.anchor = doc[self.start], least[self.start]
@@ -182,8 +182,9 @@ class _Chunk:
         """Start and document of every string in the runs that aren't repeated as a whole."""
         left = ~self.repeated
         length = self.length[left]
-        within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-        return np.repeat(self.start[left], length) + within, np.repeat(self.doc[left], length)
+        start = np.arange(length.sum())
+        start += np.repeat(self.start[left] - np.cumsum(length) + length, length)
+        return start, np.repeat(self.doc[left], length)
 
 
 def _least_ids(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
